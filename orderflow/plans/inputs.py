@@ -46,3 +46,4 @@ def fact_from_lines(
 def order_fact(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """The exact-decimal fact over the whole order feed."""
     return fact_from_lines(spark, data_dir, typed_feed(spark, data_dir), run_id)
+

@@ -54,26 +54,34 @@ checked AS (
   SELECT *, {REJECT_REASON_SQL} AS reason FROM checked_typed
 )"""
 
-CLEAN_CTE = """
+def clean_cte(where: str = "TRUE") -> str:
+    """Typed lines fit for the fact; ``where`` narrows the feed first."""
+    return f"""
 clean AS (
   SELECT * FROM typed
-  WHERE order_item_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL
-    AND customer_id IS NOT NULL AND product_id IS NOT NULL
+  WHERE ({where}) AND order_item_id IS NOT NULL AND order_id IS NOT NULL
+    AND order_date IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
     AND quantity > 0 AND unit_price > 0
 )"""
 
-LATEST_CTE = """
+
+def latest_cte(partition: str = "order_item_id") -> str:
+    """One clean line per ``partition`` key: highest order_id, then the other columns."""
+    return f"""
 latest AS (
   SELECT * FROM clean
   QUALIFY row_number() OVER (
-    PARTITION BY order_item_id
+    PARTITION BY {partition}
     ORDER BY order_id DESC NULLS LAST, order_date DESC NULLS LAST, customer_id DESC NULLS LAST,
              product_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
              channel DESC NULLS LAST) = 1
 )"""
 
-# The exact fact: gross amounts as DECIMAL, margin_pct in hundredths via integer math.
-EXACT_FACT_CTE = """
+
+def exact_fact_cte(run_id_sql: str = "'run-0001'", carry: str = "") -> str:
+    """Enriched lines with exact money (xfact) and their published doubles (fact)."""
+    extra = f", {carry}" if carry else ""
+    return f"""
 joined AS (
   SELECT l.*, c.customer_tier, c.country AS customer_country,
          p.category AS product_category, CAST(p.unit_cost AS DECIMAL(20,6)) AS unit_cost
@@ -95,7 +103,7 @@ xfact AS (
       ((2 * abs(CAST(gross_margin * 100 AS HUGEINT)) * 10000 + CAST(gross_revenue * 100 AS HUGEINT))
         // (2 * CAST(gross_revenue * 100 AS HUGEINT))) / 100.0
     END AS margin_pct,
-    channel, 'run-0001' AS etl_run_id
+    channel, {run_id_sql} AS etl_run_id{extra}
   FROM measured
 ),
 fact AS (
@@ -103,11 +111,33 @@ fact AS (
     product_id, product_category, quantity, CAST(unit_price AS DOUBLE) AS unit_price,
     CAST(unit_cost AS DOUBLE) AS unit_cost, CAST(gross_revenue AS DOUBLE) AS gross_revenue,
     CAST(gross_margin AS DOUBLE) AS gross_margin, CAST(margin_pct AS DOUBLE) AS margin_pct,
-    channel, etl_run_id
+    channel, etl_run_id{extra}
   FROM xfact
 )"""
 
-FACT_CTES = "WITH " + ",".join([TYPED_FEED_CTE, CLEAN_CTE, LATEST_CTE, EXACT_FACT_CTE])
+
+def fact_ctes(where: str = "TRUE", run_id_sql: str = "'run-0001'") -> str:
+    """WITH clause defining the fact over the feed lines matching ``where``."""
+    return "WITH " + ",".join(
+        [TYPED_FEED_CTE, clean_cte(where), latest_cte(), exact_fact_cte(run_id_sql)]
+    )
+
+
+def batch_fact_ctes(run_id_sql: str = "'run-0001'") -> str:
+    """WITH clause defining every delivered day's batch fact, keyed by path_date."""
+    return "WITH " + ",".join(
+        [
+            TYPED_FEED_CTE,
+            clean_cte("path_date IS NOT NULL"),
+            latest_cte("path_date, order_item_id"),
+            exact_fact_cte(run_id_sql, carry="path_date"),
+        ]
+    )
+
+
+CLEAN_CTE = clean_cte()
+LATEST_CTE = latest_cte()
+FACT_CTES = fact_ctes()
 
 
 def round_ratio_sql(numerator_cents: str, denominator: str) -> str:
