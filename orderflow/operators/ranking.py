@@ -14,13 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.sources.workspace import shared_dir
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/orderflow-checkpoints")
+from orderflow.sources.workspace import ensure_checkpoint_dir
 
 
 def global_positions(
@@ -32,7 +26,7 @@ def global_positions(
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    _ensure_checkpoint_dir(df)
+    ensure_checkpoint_dir(spark)
     ranged = (
         df.repartitionByRange(n_parts, *order)
         .withColumn("_range", F.spark_partition_id())
