@@ -67,3 +67,25 @@ def write_next(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_snapshot_path(table_dir, version))
     return version
+
+
+def read_version_at_most(spark: SparkSession, table_dir: str, version: int):
+    """The newest finished snapshot numbered at most ``version``, or None."""
+    for v in reversed(_versions(spark, table_dir)):
+        if v <= version and path_exists(spark, f"{_snapshot_path(table_dir, v)}/_SUCCESS"):
+            return spark.read.parquet(_snapshot_path(table_dir, v))
+    return None
+
+
+def write_version(
+    df: DataFrame, table_dir: str, version: int, partition_by: list[str] | None = None
+) -> None:
+    """Write ``df`` as snapshot ``version``, replacing an unfinished earlier attempt.
+
+    Used where the version number comes from the caller (a streaming micro-batch id),
+    so re-running the same micro-batch rewrites the same snapshot.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_snapshot_path(table_dir, version))
