@@ -1,6 +1,6 @@
 """Typing of raw feed text.
 
-Every parser is a built-in Spark expression built on ``try_cast`` / ``try_to_date`` so
+Every parser is a built-in Spark expression built on ``try_cast`` so
 that junk text becomes NULL whatever the session's ANSI setting, and so the whole
 typing step stays inside whole-stage code generation.
 """
@@ -50,7 +50,8 @@ def parse_price(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column) -> Column:
     """Strict yyyy-MM-dd calendar date; anything else (2026-6-1, 2026-02-30) is NULL."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    # The shape check makes the cast strict; the cast rejects impossible days.
+    return F.when(c.rlike(_ISO_DATE), c.try_cast("date"))
 
 
 def path_date(c: str | Column) -> Column:
@@ -60,4 +61,4 @@ def path_date(c: str | Column) -> Column:
     has no batch date, even when a later folder would parse.
     """
     raw = F.regexp_extract(_col(c), _PATH_DATE, 2)
-    return F.when(raw != "", F.try_to_date(raw, "yyyy-MM-dd"))
+    return F.when(raw != "", raw.try_cast("date"))

@@ -63,17 +63,20 @@ def enrich(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_customers: Sequence | None = None,
     carry: Sequence[str] = (),
+    small_dimensions: tuple[bool, bool] | None = None,
 ) -> DataFrame:
     """Left-join the dimensions to deduplicated lines and compute the measures.
 
-    ``carry`` names extra line columns kept after the fact columns.
+    ``carry`` names extra line columns kept after the fact columns;
+    ``small_dimensions`` passes earlier broadcast size checks of (customers, products).
     """
     cust = customer_attributes(customers).withColumnRenamed("country", "customer_country")
     prod = product_attributes(products).withColumnRenamed("category", "product_category")
+    small_cust, small_prod = small_dimensions or (None, None)
     joined = left_join_dimension(
-        lines, cust, "customer_id", max_broadcast_rows, hot_keys=hot_customers
+        lines, cust, "customer_id", max_broadcast_rows, hot_keys=hot_customers, small=small_cust
     )
-    joined = left_join_dimension(joined, prod, "product_id", max_broadcast_rows)
+    joined = left_join_dimension(joined, prod, "product_id", max_broadcast_rows, small=small_prod)
     return (
         add_measures(joined)
         .withColumn("etl_run_id", F.lit(run_id))

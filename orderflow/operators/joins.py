@@ -30,15 +30,27 @@ def assert_unique_key(dim: DataFrame, key: str, name: str) -> None:
         )
 
 
+def fits_broadcast(dim: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``dim`` has at most ``max_broadcast_rows`` rows (one counting job)."""
+    return dim.count() <= max_broadcast_rows
+
+
 def left_join_dimension(
     lines: DataFrame,
     dim: DataFrame,
     key: str,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_keys: Sequence | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
-    """``lines LEFT JOIN dim USING (key)``; unmatched lines keep NULL attributes."""
-    if dim.count() <= max_broadcast_rows:
+    """``lines LEFT JOIN dim USING (key)``; unmatched lines keep NULL attributes.
+
+    ``small`` passes an earlier size check (see :func:`fits_broadcast`); when None the
+    dimension's rows are counted here.
+    """
+    if small is None:
+        small = fits_broadcast(dim, max_broadcast_rows)
+    if small:
         return lines.join(F.broadcast(dim), key, "left")
     if not hot_keys:
         return lines.join(dim, key, "left")

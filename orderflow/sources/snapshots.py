@@ -26,6 +26,14 @@ def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(found)
 
 
+def _partitioned(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Gather each output partition's rows into few files; adaptive execution splits a
+    partition that is too large and merges small ones (the rebalance hint)."""
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
     """Highest snapshot that finished writing, or None for a missing or empty table."""
     for version in reversed(_versions(spark, table_dir)):
@@ -62,7 +70,7 @@ def write_next(
     spark = df.sparkSession
     existing = _versions(spark, table_dir)
     version = (existing[-1] if existing else 0) + 1
-    writer = df.write.mode("errorifexists")
+    writer = _partitioned(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_snapshot_path(table_dir, version))
@@ -85,7 +93,7 @@ def write_version(
     Used where the version number comes from the caller (a streaming micro-batch id),
     so re-running the same micro-batch rewrites the same snapshot.
     """
-    writer = df.write.mode("overwrite")
+    writer = _partitioned(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_snapshot_path(table_dir, version))

@@ -27,6 +27,7 @@ from orderflow.operators.audit import RUN_EVENT_SCHEMA
 from orderflow.operators.cleaning import clean_lines
 from orderflow.operators.dedupe import dedupe_latest
 from orderflow.operators.fact import enrich
+from orderflow.operators.joins import fits_broadcast
 from orderflow.operators.feed import type_feed
 from orderflow.operators.quality import raw_reject_reason
 from orderflow.operators.summary import daily_category_sales
@@ -108,6 +109,8 @@ class FactUpdater:
     ):
         self.customers = customers
         self.products = products
+        # Size checks once per query, not once per micro-batch.
+        self.small = (fits_broadcast(customers), fits_broadcast(products))
         self.fact_dir = fact_dir
         self.summary_dir = summary_dir
         self.run_id = run_id
@@ -119,12 +122,16 @@ class FactUpdater:
         if previous is None:
             best = candidates
             old_dates = None
-            merged = enrich(best, self.customers, self.products, self.run_id)
+            merged = enrich(
+                best, self.customers, self.products, self.run_id, small_dimensions=self.small
+            )
         else:
             old = previous.join(candidates.select("order_item_id"), "order_item_id", "left_semi")
             best = dedupe_latest(old.select(*ORDER_LINE_COLUMNS).unionByName(candidates))
             old_dates = old.select("order_date")
-            fresh = enrich(best, self.customers, self.products, self.run_id)
+            fresh = enrich(
+                best, self.customers, self.products, self.run_id, small_dimensions=self.small
+            )
             kept = previous.join(best.select("order_item_id"), "order_item_id", "left_anti")
             merged = kept.unionByName(fresh.select(*previous.columns))
         snapshots.write_version(merged, self.fact_dir, batch_id + 1, partition_by=["order_date"])
