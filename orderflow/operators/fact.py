@@ -91,6 +91,7 @@ def build_fact(
     run_id: str = DEFAULT_RUN_ID,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_customers: Sequence | None = None,
+    small_dimensions: tuple[bool, bool] | None = None,
 ) -> DataFrame:
     """Typed feed lines to the fact: clean, keep the latest per item, enrich.
 
@@ -98,7 +99,15 @@ def build_fact(
     decimals; see :func:`publish_fact`.
     """
     latest = dedupe_latest(clean_lines(typed_lines))
-    return enrich(latest, customers, products, run_id, max_broadcast_rows, hot_customers)
+    return enrich(
+        latest,
+        customers,
+        products,
+        run_id,
+        max_broadcast_rows,
+        hot_customers,
+        small_dimensions=small_dimensions,
+    )
 
 
 def publish_fact(fact: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -30,6 +30,24 @@ def assert_unique_key(dim: DataFrame, key: str, name: str) -> None:
         )
 
 
+def check_dimension(
+    dim: DataFrame, key: str, name: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> bool:
+    """Reject a dimension whose key repeats; return whether it may be broadcast.
+
+    One aggregate gives both answers: rows, and distinct non-NULL keys plus NULL keys.
+    Only when they differ is the offending key looked up.
+    """
+    stats = dim.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(key).alias("keys"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"),
+    ).first()
+    if stats["null_keys"] > 1 or stats["keys"] + min(stats["null_keys"], 1) < stats["rows"]:
+        assert_unique_key(dim, key, name)
+    return stats["rows"] <= max_broadcast_rows
+
+
 def fits_broadcast(dim: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether ``dim`` has at most ``max_broadcast_rows`` rows (one counting job)."""
     return dim.count() <= max_broadcast_rows

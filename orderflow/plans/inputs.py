@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators.fact import build_fact, customer_attributes, product_attributes
 from orderflow.operators.feed import type_feed
-from orderflow.operators.joins import assert_unique_key
+from orderflow.operators.joins import assert_unique_key, check_dimension
 from orderflow.schemas import DEFAULT_RUN_ID
 from orderflow.sources.tables import read_order_feed, read_shop_customers, read_shop_products
 
@@ -31,16 +31,24 @@ def product_dimension(spark: SparkSession, data_dir: str, check_unique: bool = T
     return dim
 
 
+def checked_dimensions(spark: SparkSession, data_dir: str) -> tuple:
+    """Customer and product attributes, each checked for repeated ids and for broadcast
+    size in one aggregate. Returns (customers, products, (small_customers, small_products))."""
+    cust = customer_attributes(read_shop_customers(spark, data_dir))
+    prod = product_attributes(read_shop_products(spark, data_dir))
+    small = (
+        check_dimension(cust, "customer_id", "shop_customers"),
+        check_dimension(prod, "product_id", "shop_products"),
+    )
+    return cust, prod, small
+
+
 def fact_from_lines(
     spark: SparkSession, data_dir: str, typed_lines: DataFrame, run_id: str = DEFAULT_RUN_ID
 ) -> DataFrame:
     """The exact-decimal fact over the given typed feed lines."""
-    return build_fact(
-        typed_lines,
-        customer_dimension(spark, data_dir),
-        product_dimension(spark, data_dir),
-        run_id,
-    )
+    cust, prod, small = checked_dimensions(spark, data_dir)
+    return build_fact(typed_lines, cust, prod, run_id, small_dimensions=small)
 
 
 def order_fact(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:

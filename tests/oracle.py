@@ -41,6 +41,8 @@ def assert_same(df, data_dir, sql):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = canonical(df.collect())
     want = canonical(expected)
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
-    assert got == want, f"{len(got)} vs {len(want)} rows; missing {missing}; extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError(f"{len(got)} vs {len(want)} rows; missing {missing}; extra {extra}")
