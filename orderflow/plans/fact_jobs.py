@@ -21,6 +21,7 @@ from orderflow.operators.summary import publish_summary
 from orderflow.plans import inputs
 from orderflow.plans.oracle import (
     CHECKED_FEED_CTE,
+    batch_fact_ctes,
     CLEAN_CTE,
     FACT_CTES,
     LATEST_CTE,
@@ -184,6 +185,25 @@ def validate_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validation_report(facts, days)
 
 
+VALIDATE_PARTITION_SQL = f"""{batch_fact_ctes()},
+days AS (SELECT DISTINCT path_date FROM typed WHERE path_date IS NOT NULL),
+counts AS (
+  SELECT path_date, count(*) AS n,
+    count(*) FILTER (WHERE gross_revenue < 0) AS neg,
+    count(*) FILTER (WHERE margin_pct < -100 OR margin_pct > 100) AS oor
+  FROM xfact WHERE order_date = path_date GROUP BY 1
+),
+report AS (
+  SELECT d.path_date, coalesce(c.n, 0) AS rows, coalesce(c.neg, 0) AS negative_revenue,
+    coalesce(c.oor, 0) AS margin_out_of_range
+  FROM days d LEFT JOIN counts c USING (path_date)
+)
+SELECT *, CASE WHEN rows = 0 THEN 'empty' WHEN negative_revenue > 0 THEN 'negative_revenue'
+               WHEN margin_out_of_range > 0 THEN 'margin_range' END AS first_failure,
+  rows > 0 AND negative_revenue = 0 AND margin_out_of_range = 0 AS passed
+FROM report"""
+
+
 def orphan_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product ids used by fact lines but missing from the dimension tables."""
     fact = inputs.order_fact(spark, data_dir)

@@ -155,3 +155,22 @@ def test_fact_plan_keeps_work_in_spark(spark):
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dedupe_limits_each_item_before_and_after_the_shuffle(spark):
+    plan = _plan(dedupe_latest(clean_lines(R.typed(spark, [R.line("1", "1"), R.line("1", "2")]))))
+    assert plan.count("WindowGroupLimit") >= 1
+    assert "Exchange hashpartitioning(order_item_id" in plan
+
+
+def test_feed_scan_prunes_columns_and_pushes_filters(spark, small_dir):
+    from orderflow.plans import inputs
+
+    fact = inputs.order_fact(spark, small_dir)
+    plan = _plan(fact.select("order_item_id", "gross_revenue"))
+    assert "PushedFilters: [IsNotNull(order_item_id)" in plan
+    assert "source_file" not in plan.split("order_feed.parquet")[1].split("\n")[0]
