@@ -176,11 +176,8 @@ GROUP BY c.source_file"""
 def validate_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch checks for every delivered day: rows, negative revenue, margin range."""
     typed = inputs.typed_feed(spark, data_dir)
-    facts = batch_facts(
-        typed,
-        inputs.customer_dimension(spark, data_dir),
-        inputs.product_dimension(spark, data_dir),
-    )
+    customers, products, small = inputs.checked_dimensions(spark, data_dir)
+    facts = batch_facts(typed, customers, products, small_dimensions=small)
     days = typed.where(F.col("path_date").isNotNull()).select("path_date").distinct()
     return quality.validation_report(facts, days)
 

@@ -165,16 +165,18 @@ def daily_order_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_run_dir(spark, "daily-order-etl")
     warehouse = ParquetWarehouse(spark, f"{root}/warehouse")
+    customers, products, small = inputs.checked_dimensions(spark, data_dir)
     try:
         fact = daily.run_daily_batch(
             inputs.typed_feed(spark, data_dir),
-            inputs.customer_dimension(spark, data_dir),
-            inputs.product_dimension(spark, data_dir),
+            customers,
+            products,
             DEFAULT_DAY,
             DEFAULT_RUN,
             warehouse,
             f"{root}/staging",
             load_time=EXAMPLE_LOAD_TIME,
+            small_dimensions=small,
         )
     except daily.BatchValidationError:
         fact = spark.read.parquet(daily.staged_paths(f"{root}/staging", DEFAULT_DAY)["fact_path"])
@@ -214,11 +216,13 @@ def backfill_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_run_dir(spark, "backfill")
     warehouse = ParquetWarehouse(spark, f"{root}/warehouse")
+    customers, products, small = inputs.checked_dimensions(spark, data_dir)
     final = daily.load_history(
         warehouse,
         inputs.typed_feed(spark, data_dir),
-        inputs.customer_dimension(spark, data_dir),
-        inputs.product_dimension(spark, data_dir),
+        customers,
+        products,
+        small_dimensions=small,
     )
     return publish_fact(final, extra=["loaded_at"]).select(*WAREHOUSE_FACT_COLUMNS)
 

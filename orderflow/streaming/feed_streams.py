@@ -121,32 +121,35 @@ class FactUpdater:
         previous = snapshots.read_version_at_most(spark, self.fact_dir, batch_id)
         if previous is None:
             best = candidates
-            old_dates = None
+            touched = best.select("order_date")
             merged = enrich(
                 best, self.customers, self.products, self.run_id, small_dimensions=self.small
             )
         else:
             old = previous.join(candidates.select("order_item_id"), "order_item_id", "left_semi")
             best = dedupe_latest(old.select(*ORDER_LINE_COLUMNS).unionByName(candidates))
-            old_dates = old.select("order_date")
+            touched = best.select("order_date").unionByName(old.select("order_date"))
             fresh = enrich(
                 best, self.customers, self.products, self.run_id, small_dimensions=self.small
             )
             kept = previous.join(best.select("order_item_id"), "order_item_id", "left_anti")
             merged = kept.unionByName(fresh.select(*previous.columns))
+        # The dates a micro-batch touches are few (bounded by the calendar); collect them
+        # before the write so the summary step does not recompute the merge.
+        dates = [r["order_date"] for r in touched.distinct().collect()]
         snapshots.write_version(merged, self.fact_dir, batch_id + 1, partition_by=["order_date"])
         if self.summary_dir is not None:
-            self._update_summary(spark, batch_id, best, old_dates)
+            self._update_summary(spark, batch_id, dates)
 
-    def _update_summary(self, spark, batch_id, best, old_dates) -> None:
-        touched = best.select("order_date")
-        if old_dates is not None:
-            touched = touched.unionByName(old_dates)
-        touched = touched.distinct().withColumnRenamed("order_date", "summary_date")
+    def _update_summary(self, spark, batch_id, dates) -> None:
+        touched = spark.createDataFrame([(d,) for d in dates], "summary_date date")
         fact = snapshots.read_version_at_most(spark, self.fact_dir, batch_id + 1)
-        fresh = daily_category_sales(
-            fact.join(touched.withColumnRenamed("summary_date", "order_date"), "order_date", "left_semi")
+        day_rows = fact.join(
+            F.broadcast(touched.withColumnRenamed("summary_date", "order_date")),
+            "order_date",
+            "left_semi",
         )
+        fresh = daily_category_sales(day_rows)
         previous = snapshots.read_version_at_most(spark, self.summary_dir, batch_id)
         merged = fresh if previous is None else replace_dates(previous, fresh, touched, "summary_date")
         snapshots.write_version(merged, self.summary_dir, batch_id + 1)
