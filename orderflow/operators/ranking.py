@@ -49,6 +49,48 @@ def global_positions(
     return positioned, running
 
 
+def global_running_sum(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    name: str = "running",
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Add the inclusive running sum of ``weight`` in ``order`` (a total order).
+
+    Same range-and-offset scheme as :func:`global_positions`, with per-range sums of the
+    weight as offsets. Returns the DataFrame and the grand total.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ensure_checkpoint_dir(spark)
+    ranged = (
+        df.repartitionByRange(n_parts, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sums = sorted(
+        (row["_range"], row["_w"] or 0)
+        for row in ranged.groupBy("_range").agg(F.sum(weight).alias("_w")).collect()
+    )
+    offsets, running = [], 0
+    for part, total in sums:
+        offsets.append((part, running))
+        running += total
+    offset_df = spark.createDataFrame(offsets, "_range int, _offset long")
+    window = (
+        Window.partitionBy("_range")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    summed = (
+        ranged.join(F.broadcast(offset_df), "_range")
+        .withColumn(name, (F.sum(weight).over(window) + F.col("_offset")).cast("bigint"))
+        .drop("_range", "_offset")
+    )
+    return summed, running
+
+
 def equal_buckets(position: Column, total: int, buckets: int) -> Column:
     """0-based bucket of a 0-based position when ``total`` rows are split into
     ``buckets`` parts whose sizes differ by at most one, larger parts first."""

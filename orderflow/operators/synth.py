@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.draws import uniform, uniform_int
 from orderflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension
-from orderflow.operators.ranking import global_positions
+from orderflow.operators.ranking import global_positions, global_running_sum
 from orderflow.schemas import ORDER_LINE_COLUMNS, RAW_FEED_COLUMNS
 
 # Sales channels of generated lines, each drawn with equal probability.
@@ -109,30 +109,38 @@ def inject_duplicates(
 ) -> DataFrame:
     """Append exact copies of ``floor(fraction * n)`` distinct row positions.
 
-    Identical rows are interchangeable, so a position is (row content, occurrence
-    number). Each position gets a hash draw; the positions with the smallest draws are
-    copied. Only rows under a draw threshold a few standard deviations above the
-    fraction are ranked, so the exact cut touches about ``fraction`` of the data.
+    Identical rows are interchangeable, so rows are drawn by content: each distinct
+    content gets a hash draw, contents are taken in draw order until their copies reach
+    the target, and the content at the boundary contributes only the copies still
+    missing. Identical rows are folded map-side first, so a content repeated a very
+    large number of times is one row until its copies are taken back from the input
+    with a semi-join; only contents under a draw threshold slightly above the fraction
+    are ranked.
     """
     cols = columns or RAW_FEED_COLUMNS
-    folded = lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    positions = folded.select(
-        *cols, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_occurrence")
-    )
-    draw = uniform(seed, "duplicate", *[F.col(c) for c in cols], F.col("_occurrence"))
-    positions = positions.withColumn("_draw", draw)
-    n = lines.count()
+    spark = lines.sparkSession
+    base = lines.select(*cols)
+    n = base.count()
     k = int(math.floor(fraction * n))
     if k == 0:
-        return lines.select(*cols)
+        return base
+    draw = uniform(seed, "duplicate", *[F.col(c) for c in cols])
+    folded = base.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_draw", draw)
     p = k / n
     threshold = min(1.0, p + 6 * math.sqrt(p * (1 - p) / n) + 20.0 / n)
-    candidates = positions.where(F.col("_draw") < F.lit(threshold))
-    if candidates.count() < k:
-        candidates = positions
-    order = [F.col("_draw").asc()] + [F.col(c).asc_nulls_first() for c in cols] + [
-        F.col("_occurrence").asc()
-    ]
-    ranked, _ = global_positions(candidates, order, "_pos")
-    copies = ranked.where(F.col("_pos") < k).select(*cols)
-    return lines.select(*cols).unionByName(copies)
+    candidates = folded.where(F.col("_draw") < F.lit(threshold))
+    if (candidates.agg(F.sum("_copies")).first()[0] or 0) < k:
+        candidates = folded
+    order = [F.col("_draw").asc()] + [F.col(c).asc_nulls_first() for c in cols]
+    ranked, _ = global_running_sum(candidates, order, "_copies", "_upto")
+    whole = ranked.where(F.col("_upto") <= k).select(*cols)
+    same = [base[c].eqNullSafe(whole[c]) for c in cols]
+    copies = base.join(whole, same, "left_semi")
+    edge = ranked.where((F.col("_upto") > k) & (F.col("_upto") - F.col("_copies") < k)).first()
+    if edge is not None:
+        missing = k - (edge["_upto"] - edge["_copies"])
+        extra = spark.range(missing).select(
+            *[F.lit(edge[c]).cast(base.schema[c].dataType).alias(c) for c in cols]
+        )
+        copies = copies.unionByName(extra)
+    return base.unionByName(copies)

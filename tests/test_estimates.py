@@ -236,3 +236,16 @@ def test_segments_and_anomalies_cover_every_row(spark, fact):
     scores = models.line_anomaly_scores(fact)
     assert scores.count() == fact.count()
     assert scores.where(F.col("anomaly_score") < 0).count() == 0
+
+
+def test_duplicates_with_one_line_holding_a_third_of_the_rows(spark):
+    # Made-up feed lines: one line repeated 1,000 times among 2,000 distinct lines.
+    hot = ("7", "7", "2026-06-01", "1", "10", "1", "9.99", None)
+    rows = [hot] * 1000 + [(str(i), "1", "2026-06-01", "1", "10", "1", "1.0", "web") for i in range(2000)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in synth.RAW_FEED_COLUMNS))
+    for fraction, seed in ((0.01, 7), (0.4, 3), (0.9, 1)):
+        out = Counter(tuple(r) for r in synth.inject_duplicates(df, fraction, seed).collect())
+        before = Counter(rows)
+        added = out - before
+        assert sum(added.values()) == int(fraction * len(rows))
+        assert all(out[key] >= before[key] for key in before)
