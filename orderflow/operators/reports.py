@@ -194,16 +194,30 @@ def top_products_by_revenue(fact: DataFrame, top: int = 10) -> DataFrame:
 
 
 def product_margin_rank(fact: DataFrame) -> DataFrame:
+    """Products ranked by margin % within their category (dense rank, highest first).
+
+    A dense rank only depends on the distinct margin values above a product, so the
+    window runs over each category's distinct margin percentages (bounded by the
+    2-decimal value range), not over every product of the category; the ranks are then
+    joined back to the products.
+    """
     with_margin = fact.where(F.col("gross_margin").isNotNull())
     per_product = with_margin.groupBy("product_category", "product_id").agg(
         F.sum("gross_revenue").alias("_revenue"), F.sum("gross_margin").alias("_margin")
     )
     pct = cents_ratio_2dp(to_cents(F.col("_margin")), to_cents(F.col("_revenue")), 100)
-    ranked = per_product.withColumn("margin_pct", pct).withColumn(
+    scored = per_product.withColumn("margin_pct", pct)
+    levels = scored.select("product_category", "margin_pct").distinct()
+    levels = levels.withColumn(
         "rank",
         F.dense_rank().over(
             Window.partitionBy("product_category").orderBy(F.col("margin_pct").desc_nulls_last())
         ),
+    ).select(F.col("product_category").alias("_cat"), F.col("margin_pct").alias("_pct"), "rank")
+    ranked = scored.join(
+        levels,
+        scored["product_category"].eqNullSafe(levels["_cat"])
+        & scored["margin_pct"].eqNullSafe(levels["_pct"]),
     )
     return ranked.select(
         "product_category",
