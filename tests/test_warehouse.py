@@ -225,3 +225,37 @@ def test_history_load_equals_day_by_day_loads(spark, scratch):
     # Loading again resumes after the last successful day and changes nothing.
     again = daily.load_history(one_shot, typed, R.customers(spark), R.products(spark))
     assert sorted(again.select(*key).collect()) == sorted(final.select(*key).collect())
+
+
+def test_daily_job_from_csv_files(spark, scratch):
+    from orderflow.sources.csv_feed import write_feed_csv
+
+    # Made-up feed lines, one with a comma and a quote inside the channel text.
+    lines = [
+        R.line("1", "1.0", qty=" 2 ", channel='odd, "quoted"'),
+        R.line("1", "2", qty="3"),
+        R.line("2", "1", price="free"),
+    ]
+    root = os.path.join(scratch, "landing")
+    write_feed_csv(R.feed(spark, lines).withColumn("dt", F.lit("2026-06-01").cast("date")), root)
+    empty_dir = os.path.join(root, "dt=2026-06-01")
+    with open(os.path.join(empty_dir, "header_only.csv"), "w") as fh:
+        fh.write("order_item_id,order_id,order_date,customer_id,product_id,quantity,unit_price,channel\n")
+    from orderflow.sources.csv_feed import read_feed_csv
+
+    texts = {r.channel for r in read_feed_csv(spark, empty_dir).collect()}
+    assert texts == {'odd, "quoted"', "web"}
+    assert {r.quantity for r in read_feed_csv(spark, empty_dir).collect()} == {" 2 ", "3", "1"}
+    wh = ParquetWarehouse(spark, os.path.join(scratch, "wh"))
+    fact = daily.run_daily_csv(
+        spark, os.path.join(root, "dt=2026-06-01"), R.customers(spark), R.products(spark),
+        "run-1", wh, os.path.join(scratch, "staging"), load_time=T1,
+    )
+    got = R.by_key(fact)
+    assert set(got) == {1} and got[1].order_id == 2 and got[1].quantity == 3
+    assert wh.run_log().first().status == "SUCCESS"
+    with pytest.raises(ValueError):
+        daily.run_daily_csv(
+            spark, os.path.join(scratch, "no-date-here"), R.customers(spark), R.products(spark),
+            "run-2", wh, os.path.join(scratch, "staging"),
+        )
