@@ -40,6 +40,16 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def write_quarantine(rejects: DataFrame, table_dir: str) -> DataFrame:
+    """Append rejected lines to a quarantine Parquet table and return what was written.
+
+    The quarantine keeps the raw text, the file and arrival time and the reason, so a
+    rejected line can be corrected and delivered again.
+    """
+    rejects.write.mode("append").parquet(table_dir)
+    return rejects.sparkSession.read.parquet(table_dir)
+
+
 def fact_profile(fact: DataFrame) -> DataFrame:
     """Rows, columns, and rows without a customer tier or product category."""
     return fact.agg(

@@ -29,6 +29,7 @@ from orderflow.plans.oracle import (
 )
 from orderflow.schemas import FILE_COLUMNS, ORDER_LINE_COLUMNS
 from orderflow.sources.tables import read_order_feed, read_shop_customers, read_shop_products
+from orderflow.sources.workspace import new_run_dir
 
 
 def scan_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +69,11 @@ FROM latest"""
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line the fact build drops, untouched, with the first rule it fails."""
+    """Every raw line the fact build drops, untouched, with the first rule it fails,
+    written to a fresh quarantine table and read back from it."""
     raw = read_order_feed(spark, data_dir)
-    return quality.rejected_lines(raw)
+    table = f"{new_run_dir(spark, 'quarantine')}/feed_rejects"
+    return quality.write_quarantine(quality.rejected_lines(raw), table)
 
 
 FEED_REJECTS_SQL = f"""WITH {CHECKED_FEED_CTE}
