@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from orderflow.functions.money import cents_ratio_2dp, round2, to_cents
 from orderflow.operators.cleaning import clean_lines
 from orderflow.operators.dedupe import dedupe_latest
-from orderflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension
+from orderflow.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    fits_broadcast,
+    left_join_dimension,
+    sampled_hot_keys,
+)
 from orderflow.schemas import DEFAULT_RUN_ID, FACT_COLUMNS, FACT_MONEY_COLUMNS
 
 COST_DECIMAL = "decimal(20,6)"
@@ -99,6 +104,15 @@ def build_fact(
     decimals; see :func:`publish_fact`.
     """
     latest = dedupe_latest(clean_lines(typed_lines))
+    small_cust = small_dimensions[0] if small_dimensions else None
+    if small_cust is None:
+        small_cust = fits_broadcast(customers, max_broadcast_rows)
+    if not small_cust and hot_customers is None:
+        # A customer table too large to broadcast: split off the heaviest buyers (such as
+        # a bulk account), found from a sample of the feed before any shuffle.
+        hot_customers = sampled_hot_keys(typed_lines, "customer_id")
+    small_prod = small_dimensions[1] if small_dimensions else None
+    small_dimensions = (small_cust, small_prod)
     return enrich(
         latest,
         customers,

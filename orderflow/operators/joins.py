@@ -48,6 +48,23 @@ def check_dimension(
     return stats["rows"] <= max_broadcast_rows
 
 
+def sampled_hot_keys(
+    lines: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01, seed: int = 17
+) -> list:
+    """Keys holding about ``share`` or more of ``lines``, estimated from a sample.
+
+    At most about ``1 / share`` keys can qualify, so the list (and a broadcast of their
+    dimension rows) has a fixed size bound whatever the data volume.
+    """
+    sample = lines.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed)
+    counts = sample.groupBy(key).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    if total == 0:
+        return []
+    floor = max(1.0, share * total * 0.8)
+    return [r[key] for r in counts.where(F.col("count") >= floor).collect()]
+
+
 def fits_broadcast(dim: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether ``dim`` has at most ``max_broadcast_rows`` rows (one counting job)."""
     return dim.count() <= max_broadcast_rows

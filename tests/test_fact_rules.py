@@ -174,3 +174,19 @@ def test_feed_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     plan = _plan(fact.select("order_item_id", "gross_revenue"))
     assert "PushedFilters: [IsNotNull(order_item_id)" in plan
     assert "source_file" not in plan.split("order_feed.parquet")[1].split("\n")[0]
+
+
+def test_large_dimension_path_splits_hot_customers(spark):
+    from orderflow.operators.joins import sampled_hot_keys
+
+    # Made-up lines: customer 1 places half of them.
+    lines = [R.line(str(i), str(i), customer="1" if i % 2 else str(2 + i % 3)) for i in range(400)]
+    typed = R.typed(spark, lines)
+    customers = R.customers(spark, [(1, "gold", "US"), (2, "silver", "UK"), (3, None, "DE")])
+    # Customers 2, 3 and 4 hold about 17% each, customer 1 half.
+    assert sampled_hot_keys(typed, "customer_id", share=0.3, fraction=1.0) == [1]
+    small = build_fact(typed, customers, R.products(spark))
+    large = build_fact(typed, customers, R.products(spark), max_broadcast_rows=0)
+    assert sorted(large.collect()) == sorted(small.collect())
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan
