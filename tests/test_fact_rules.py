@@ -190,3 +190,11 @@ def test_large_dimension_path_splits_hot_customers(spark):
     assert sorted(large.collect()) == sorted(small.collect())
     plan = large._jdf.queryExecution().executedPlan().toString()
     assert "Union" in plan
+
+
+def test_top_k_reports_limit_each_group_before_the_shuffle(spark):
+    from orderflow.operators.reports import top_customers_per_country
+
+    fact = _fact(spark, [R.line(str(i), str(i), customer=str(1 + i % 2)) for i in range(20)])
+    plan = _plan(top_customers_per_country(fact))
+    assert "WindowGroupLimit" in plan

@@ -73,3 +73,18 @@ def test_run_status_and_intake(spark, scratch):
     )
     hourly = feed_streams.intake_per_hour(snapshots.read_current(spark, table)).collect()
     assert [(r.window_start, r.rows, r.files, r.rejected_rows) for r in hourly] == [(_at(1), 3, 2, 1)]
+
+
+def test_restarted_fact_stream_repeats_nothing(spark, scratch):
+    f = "landing/orders/dt=2026-06-01/x.csv"
+    glob = _land(spark, os.path.join(scratch, "landing"),
+                 [[R.line("1", "1", source=f, received=_at(1))],
+                  [R.line("2", "1", source=f, received=_at(2))]])
+    fact_dir, ckpt = os.path.join(scratch, "fact"), os.path.join(scratch, "ckpt")
+    for _ in range(2):
+        feed_streams.start_order_fact(
+            feed_streams.read_feed_stream(spark, glob, 1), R.customers(spark), R.products(spark),
+            fact_dir, ckpt,
+        )
+    rows = snapshots.read_current(spark, fact_dir).collect()
+    assert sorted(r.order_item_id for r in rows) == [1, 2]
