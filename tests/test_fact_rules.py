@@ -198,3 +198,15 @@ def test_top_k_reports_limit_each_group_before_the_shuffle(spark):
     fact = _fact(spark, [R.line(str(i), str(i), customer=str(1 + i % 2)) for i in range(20)])
     plan = _plan(top_customers_per_country(fact))
     assert "WindowGroupLimit" in plan
+
+
+def test_repeated_dimension_ids_reject_the_snapshot(spark):
+    import pytest
+
+    from orderflow.operators.joins import check_dimension
+
+    customers = R.customers(spark, [(1, "gold", "US"), (1, "silver", "UK"), (2, None, None)])
+    with pytest.raises(ValueError, match="customer_id 1 occurs 2 times"):
+        check_dimension(customers, "customer_id", "shop_customers")
+    assert check_dimension(R.customers(spark), "customer_id", "shop_customers") is True
+    assert check_dimension(R.customers(spark), "customer_id", "shop_customers", 1) is False
