@@ -5,8 +5,7 @@ both products do, so baskets are first cut down to their frequent products and o
 those pairs are formed, with a self-join on order_id. The join is keyed by order, so
 adaptive execution can split an oversized basket across tasks.
 
-Families are connected components of the pair graph, found by repeated min-label
-propagation over the edge list; each round's labels are checkpointed to cut lineage.
+Product families are the connected components of the pair graph (``components``).
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension
-from orderflow.sources.workspace import ensure_checkpoint_dir
 
 
 def basket_pairs(fact: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -50,39 +48,3 @@ def basket_pairs(fact: DataFrame, min_orders: int = 3) -> DataFrame:
         support_col.alias("support"),
         (support_col / (F.col("_sa") * F.col("_sb"))).alias("lift"),
     )
-
-
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable node id for every node that has an edge.
-
-    Each round every node takes the smallest label among itself and its neighbours;
-    it stops when no label changes. Returns (node, component_id, component_size).
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    both = (
-        edges.select(F.col(src).alias("node"), F.col(dst).alias("nbr"))
-        .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("nbr")))
-        .distinct()
-        .checkpoint()
-    )
-    labels = both.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("label"))
-    labels = labels.select("node", F.least("label", "node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "nbr"), "nbr").groupBy("node").agg(
-            F.min("label").alias("_offer")
-        )
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node"), F.col("label").alias("component_id"), "component_size"
-    )

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.operators.components import connected_components
 from orderflow.operators import baskets, models, reports, sketches, synth
+from orderflow.operators.components import connected_components
 from orderflow.operators.ranking import global_positions
 from orderflow.plans import analysis_jobs, inputs, synth_jobs
 from orderflow.sources.tables import read_order_feed, read_shop_customers, read_shop_products
@@ -98,10 +100,10 @@ def test_components_match_union_find(spark, fact):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     expected = {node: find(node) for node in parent}
-    got = {r.node: r.component_id for r in baskets.connected_components(pairs, "product_a", "product_b").collect()}
+    got = {r.node: r.component_id for r in connected_components(pairs, "product_a", "product_b").collect()}
     assert got == expected
     chain = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (2, 1), (10, 11)], "a long, b long")
-    comp = {r.node: (r.component_id, r.component_size) for r in baskets.connected_components(chain, "a", "b").collect()}
+    comp = {r.node: (r.component_id, r.component_size) for r in connected_components(chain, "a", "b").collect()}
     assert comp[5] == (1, 5) and comp[11] == (10, 2)
 
 
@@ -249,3 +251,14 @@ def test_duplicates_with_one_line_holding_a_third_of_the_rows(spark):
         added = out - before
         assert sum(added.values()) == int(fraction * len(rows))
         assert all(out[key] >= before[key] for key in before)
+
+
+def test_components_follow_long_chains_and_cycles(spark):
+    chain = [(i, i + 1) for i in range(1, 150)]
+    ring = [(1000 + i, 1000 + (i + 1) % 30) for i in range(30)]
+    edges = spark.createDataFrame([*chain, *ring, (5000, 5000), (7, None)], "a bigint, b bigint")
+    got = {r.node: (r.component_id, r.component_size) for r in connected_components(edges, "a", "b").collect()}
+    assert {got[i] for i in range(1, 151)} == {(1, 150)}
+    assert {got[1000 + i] for i in range(30)} == {(1000, 30)}
+    assert got[5000] == (5000, 1)
+    assert len(got) == 181
