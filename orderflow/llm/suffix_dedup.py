@@ -33,6 +33,8 @@ from orderflow.llm.common import text_partitions
 from orderflow.llm.word_hashes import mixed
 
 GRAM = 32
+#: Bytes of text whose suffixes are sorted together.
+PORTION = 2_000_000
 _PIECE = 1 << 20
 _PRIME = np.uint64(0x100000001B3)
 RUN_SCHEMA = "doc bigint, twin int, start bigint, windows int, gram bigint"
@@ -71,11 +73,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     triples = _packed([padded[sampled], padded[sampled + 1], padded[sampled + 2]])
     order = np.argsort(triples)
     ordered = triples[order]
-    names = np.empty(len(sampled), dtype=np.int64)
+    names = np.empty(len(sampled), dtype=np.int32)
     names[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
     if names.max() < len(sampled):
         order = suffix_array(names)
-    ranks = np.zeros(size + 4, dtype=np.int64)
+    ranks = np.zeros(size + 4, dtype=np.int32)
     ranks[sampled[order]] = np.arange(1, len(sampled) + 1)
 
     zeros = np.arange(0, size, 3)
@@ -146,7 +148,7 @@ def repeated_spans(
     text = np.frombuffer(b"".join(known), dtype=np.uint8)
     sizes = np.array([len(s) for s in known], dtype=np.int64)
     begins = np.cumsum(sizes) - sizes
-    sorted_at = suffix_array(text.astype(np.int64) + 1)
+    sorted_at = suffix_array(text.astype(np.int32) + 1)
     padded = np.concatenate([text, np.zeros(length + 8, dtype=np.uint8)])
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     left, right = sorted_at[:-1], sorted_at[1:]
@@ -262,48 +264,60 @@ def repeated_text(
             (doc, twin): text.encode("utf-8", "replace")
             for doc, twin, text in zip(texts["doc"], texts["twin"], texts["text"])
         }
-        sent: dict[int, list[tuple[int, int, int, bytes]]] = {}
+        sent: dict[int, list[tuple[int, int, int, int, bytes]]] = {}
         columns = ("doc", "twin", "start", "windows", "gram", "common")
         for doc, twin, start, windows, gram, common in zip(*(runs[c].tolist() for c in columns)):
             data = raw[doc, twin]
             if common:
                 for at in range(start, start + windows):
                     window = data[at : at + length]
-                    sent.setdefault(hash_of(window) % shards, []).append((doc, twin, at, window))
+                    shard, group = divmod(hash_of(window), 1 << 20)
+                    sent.setdefault(shard % shards, []).append((doc, twin, at, group, window))
             else:
                 stretch = data[start : start + windows + length - 1]
-                sent.setdefault(gram % shards, []).append((doc, twin, start, stretch))
+                shard, group = divmod(gram, 1 << 20)
+                sent.setdefault(shard % shards, []).append((doc, twin, start, group, stretch))
         return pd.DataFrame(
             [
                 (
                     shard,
-                    np.array([x[:3] for x in group], dtype=np.int64).tobytes(),
-                    np.array([len(x[3]) for x in group], dtype=np.int32).tobytes(),
-                    b"".join(x[3] for x in group),
+                    np.array([x[:4] for x in group], dtype=np.int64).tobytes(),
+                    np.array([len(x[4]) for x in group], dtype=np.int32).tobytes(),
+                    b"".join(x[4] for x in group),
                 )
                 for shard, group in sent.items()
             ],
             columns=["shard", "places", "sizes", "bytes"],
         )
 
-    def compare(parcels: pd.DataFrame) -> pd.DataFrame:
+    def compare(parcels: pd.DataFrame) -> Iterator[pd.DataFrame]:
         places = np.concatenate(
-            [np.frombuffer(p, dtype=np.int64).reshape(-1, 3) for p in parcels["places"]]
+            [np.frombuffer(p, dtype=np.int64).reshape(-1, 4) for p in parcels["places"]]
         )
         stretches: list[bytes] = []
         for sizes, data in zip(parcels["sizes"], parcels["bytes"]):
             ends = np.cumsum(np.frombuffer(sizes, dtype=np.int32)).tolist()
             stretches += [data[a:b] for a, b in zip([0, *ends], ends)]
-        docs = _packed_order(places[:, 0], places[:, 1])
-        at, start, stop = repeated_spans(docs, places[:, 2], stretches, length)
-        return pd.DataFrame(
-            {
-                "doc": places[at, 0],
-                "twin": places[at, 1].astype(np.int32),
-                "start": places[at, 2] + start,
-                "stop": places[at, 2] + stop,
-            }
-        )
+        docs = _document_order(places[:, 0], places[:, 1])
+        # equal windows have the same group number, so a shard is sorted in small portions
+        portions = places[:, 3] % -(-sum(map(len, stretches)) // PORTION)
+        order = np.argsort(portions, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(portions[order])) + 1):
+            at, start, stop = repeated_spans(
+                docs[rows], places[rows, 2], [stretches[i] for i in rows.tolist()], length
+            )
+            found = places[rows[at]]
+            yield pd.DataFrame(
+                {
+                    "doc": found[:, 0],
+                    "twin": found[:, 1].astype(np.int32),
+                    "start": found[:, 2] + start,
+                    "stop": found[:, 2] + stop,
+                }
+            )
+
+    def compare_shard(parcels: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(compare(parcels), ignore_index=True)
 
     def remove(texts: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
         covered = {
@@ -339,7 +353,7 @@ def repeated_text(
         .cogroup(doubtful.withColumn("part", part).groupBy("part"))
         .applyInPandas(cut, "shard int, places binary, sizes binary, bytes binary")
     )
-    spans = parcels.groupBy("shard").applyInPandas(compare, SPAN_SCHEMA)
+    spans = parcels.groupBy("shard").applyInPandas(compare_shard, SPAN_SCHEMA)
     return (
         texts.groupBy("part")
         .cogroup(spans.withColumn("part", part).groupBy("part"))
@@ -352,7 +366,7 @@ def hash_of(window: bytes) -> int:
     return int(mixed(np.frombuffer(window[: len(window) // 8 * 8], dtype="<u8")).sum())
 
 
-def _packed_order(docs: np.ndarray, twins: np.ndarray) -> np.ndarray:
+def _document_order(docs: np.ndarray, twins: np.ndarray) -> np.ndarray:
     """Rank of each document in ascending order of id, then of the hash of its text."""
     order = np.lexsort((twins, docs))
     new = np.append(
