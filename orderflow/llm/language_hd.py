@@ -113,7 +113,9 @@ def learn_languages(
                 for block in text_blocks(texts):
                     added = document_vectors(block).sum(axis=0, dtype=np.float64)
                     sums[lang] = sums.get(lang, 0) + added
-        yield pd.DataFrame({"lang": list(sums), "bundle": [v.tolist() for v in sums.values()]})
+        if sums:
+            bundles = [v.tolist() for v in sums.values()]
+            yield pd.DataFrame({"lang": list(sums), "bundle": bundles})
 
     parts = (
         ids_and_texts(docs)

@@ -25,6 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -133,11 +134,12 @@ def window_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 def repeated_spans(
-    docs: np.ndarray, starts: np.ndarray, stretches: list[bytes], length: int
+    docs: np.ndarray, starts: np.ndarray, groups: np.ndarray, stretches: list[bytes], length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Repeats among stretches of text: index of the stretch, first and end byte in it.
 
-    ``docs`` ascend in the order of documents. Every window of equal content is given.
+    ``docs`` ascend in the order of documents. Stretches with an equal window have the same
+    group. Copies of a stretch are sorted once, and not at all if nothing else is in the group.
     """
     order = (docs.astype(np.int64) << 40) + starts
     known: dict[bytes, int] = {}
@@ -145,9 +147,14 @@ def repeated_spans(
     first = np.full(len(known), np.iinfo(np.int64).max)
     np.minimum.at(first, same, order)
 
-    text = np.frombuffer(b"".join(known), dtype=np.uint8)
     sizes = np.array([len(s) for s in known], dtype=np.int64)
-    begins = np.cumsum(sizes) - sizes
+    group_of = np.empty(len(known), dtype=np.int64)
+    group_of[same] = groups
+    _, at, members = np.unique(group_of, return_inverse=True, return_counts=True)
+    compared = members[at] > 1
+    text = np.frombuffer(b"".join(s for s, c in zip(known, compared) if c), dtype=np.uint8)
+    held = np.where(compared, sizes, 0)
+    begins = np.cumsum(held) - held
     sorted_at = suffix_array(text.astype(np.int32) + 1)
     padded = np.concatenate([text, np.zeros(length + 8, dtype=np.uint8)])
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
@@ -160,12 +167,12 @@ def repeated_spans(
     joined = np.zeros(len(text), dtype=bool)
     joined[alike + 1] = True
 
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    owner = np.repeat(np.arange(len(sizes)), held)
     place = np.arange(len(text)) - begins[owner]
     whole = place + length <= sizes[owner]
     when = np.where(whole, first[owner] + place, np.iinfo(np.int64).max)
     heads = np.flatnonzero(~joined)
-    earliest = np.minimum.reduceat(when[sorted_at], heads)
+    earliest = np.minimum.reduceat(when[sorted_at], heads) if len(heads) else when
     seen = np.empty(len(text), dtype=np.int64)
     seen[sorted_at] = np.repeat(earliest, np.diff(np.append(heads, len(text))))
     repeat = whole & (seen < when)
@@ -277,13 +284,14 @@ def repeated_text(
                 stretch = data[start : start + windows + length - 1]
                 shard, group = divmod(gram, 1 << 20)
                 sent.setdefault(shard % shards, []).append((doc, twin, start, group, stretch))
+        packer = zstandard.ZstdCompressor(level=1)
         return pd.DataFrame(
             [
                 (
                     shard,
                     np.array([x[:4] for x in group], dtype=np.int64).tobytes(),
                     np.array([len(x[4]) for x in group], dtype=np.int32).tobytes(),
-                    b"".join(x[4] for x in group),
+                    packer.compress(b"".join(x[4] for x in group)),
                 )
                 for shard, group in sent.items()
             ],
@@ -296,6 +304,7 @@ def repeated_text(
         )
         stretches: list[bytes] = []
         for sizes, data in zip(parcels["sizes"], parcels["bytes"]):
+            data = zstandard.decompress(data)
             ends = np.cumsum(np.frombuffer(sizes, dtype=np.int32)).tolist()
             stretches += [data[a:b] for a, b in zip([0, *ends], ends)]
         docs = _document_order(places[:, 0], places[:, 1])
@@ -304,7 +313,11 @@ def repeated_text(
         order = np.argsort(portions, kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(portions[order])) + 1):
             at, start, stop = repeated_spans(
-                docs[rows], places[rows, 2], [stretches[i] for i in rows.tolist()], length
+                docs[rows],
+                places[rows, 2],
+                places[rows, 3],
+                [stretches[i] for i in rows.tolist()],
+                length,
             )
             found = places[rows[at]]
             yield pd.DataFrame(
