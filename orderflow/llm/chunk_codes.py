@@ -15,8 +15,9 @@ import numpy as np
 class ChunkCodes:
     """Ids of chunks, as little-endian 32-bit integers, with a bounded memory.
 
-    ``encode`` gets a list of new chunks and returns the id list of each. When ``most``
-    chunks are remembered, it starts anew; results do not depend on it.
+    ``encode`` gets a list of new chunks and returns the id list of each. Once ``most``
+    chunks are remembered, the frequent ones are among them, and further ones are encoded
+    whenever they occur; results do not depend on it.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], most: int = 1_000_000) -> None:
@@ -26,16 +27,26 @@ class ChunkCodes:
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its chunks."""
-        new = set().union(*texts).difference(self._known)
-        if new and len(self._known) + len(new) > self._most:
-            self._known = {}
-            new = set().union(*texts)
-        if new:
-            chunks = list(new)
-            # long chunks are rare and hardly ever repeated, but needed for this call
-            self._known.update(
-                (chunk, np.asarray(ids, dtype="<u4").tobytes())
-                for chunk, ids in zip(chunks, self._encode(chunks))
-            )
-        known = self._known.__getitem__
-        return [b"".join(map(known, chunks)) for chunks in texts]
+        known = self._known
+        new = list(set().union(*texts).difference(known))
+        added = {
+            chunk: np.array(ids, dtype="<u4").tobytes()
+            for chunk, ids in zip(new, self._encode(new) if new else [])
+        }
+        if len(known) + len(added) <= self._most:
+            known.update(added)
+            find = known.__getitem__
+        else:
+            find = ChainedCodes(added, known).__getitem__
+        return [b"".join(map(find, chunks)) for chunks in texts]
+
+
+class ChainedCodes(dict):
+    """Codes of one call, which fall back to the remembered ones."""
+
+    def __init__(self, added: dict[str, bytes], known: dict[str, bytes]) -> None:
+        super().__init__(added)
+        self._fallback = known
+
+    def __missing__(self, chunk: str) -> bytes:
+        return self._fallback[chunk]

@@ -12,16 +12,16 @@ finds its occurrences in time that grows with the number of planes only.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.chunk_codes import ChunkCodes
-from orderflow.llm.common import bucket_bounds, bucket_of, ids_and_texts
+from orderflow.llm.common import bucket_bounds, bucket_of, ids_and_texts, text_blocks
 
 WORD = 512
 SHARD_SCHEMA = (
@@ -140,8 +140,10 @@ class WaveletMatrix:
 
 
 #: A byte-level tokenizer that splits words as this one does never joins across the start of a
-#: space before a character other than white space.
-_WORD_START = regex.compile(r" (?=\S)")
+#: space before a character other than white space. Here a space is followed by white space.
+_WIDE_SPACE = re.compile(r" (?:\s|$)")
+_WORD_START = re.compile(r" (?=\S)")
+_START = "\0"
 
 
 def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
@@ -150,19 +152,21 @@ def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    codes = ChunkCodes(encode)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        texts = [c[1:] if c.startswith(_START) else " " + c for c in chunks]
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def chunks(text: str) -> list[str]:
-        if any(token in text for token in special):
-            return [text]
-        first, *rest = _WORD_START.split(text)
-        return [first, *(" " + word for word in rest)]
+        """Words without the space before them; what begins with ``_START`` has none."""
+        if _START in text or any(token in text for token in special):
+            return [_START + text]
+        words = _WORD_START.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+        words[0] = _START + words[0]
+        return words
 
+    codes = ChunkCodes(encode)
     return lambda texts: codes.ids([chunks(text) for text in texts])
 
 
@@ -200,7 +204,7 @@ def write_token_shards(
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "text"], na_position="first", ignore_index=True)
         encode = _encoder(shared.value)
-        coded = [code + end for at in range(0, len(rows), 256) for code in encode(rows["text"][at : at + 256].tolist())]
+        coded = [code + end for block in text_blocks(rows["text"]) for code in encode(block)]
         matrix = WaveletMatrix.build(np.frombuffer(b"".join(coded), dtype="<u4"))
         ids = [None if pd.isna(i) else int(i) for i in rows["doc_id"]]
         return pd.DataFrame(
