@@ -39,7 +39,6 @@ PORTION = 2_000_000
 _PIECE = 1 << 20
 _PRIME = np.uint64(0x100000001B3)
 RUN_SCHEMA = "doc bigint, twin int, start bigint, windows int, gram bigint"
-SPAN_SCHEMA = "doc bigint, twin int, start bigint, stop bigint"
 RESULT_SCHEMA = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
 )
@@ -266,7 +265,7 @@ def repeated_text(
     counts = found.groupBy("gram").agg(F.count(F.lit(1)).alias("runs")).where(F.col("runs") > 1)
     doubtful = found.join(counts, "gram").withColumn("common", F.col("runs") > most_runs)
 
-    def cut(texts: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+    def cut(key: tuple, texts: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
         raw = {
             (doc, twin): text.encode("utf-8", "replace")
             for doc, twin, text in zip(texts["doc"], texts["twin"], texts["text"])
@@ -288,6 +287,7 @@ def repeated_text(
         return pd.DataFrame(
             [
                 (
+                    key[0],
                     shard,
                     np.array([x[:4] for x in group], dtype=np.int64).tobytes(),
                     np.array([len(x[4]) for x in group], dtype=np.int32).tobytes(),
@@ -295,13 +295,13 @@ def repeated_text(
                 )
                 for shard, group in sent.items()
             ],
-            columns=["shard", "places", "sizes", "bytes"],
+            columns=["part", "shard", "places", "sizes", "bytes"],
         )
 
-    def compare(parcels: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        places = np.concatenate(
-            [np.frombuffer(p, dtype=np.int64).reshape(-1, 4) for p in parcels["places"]]
-        )
+    def compare(parcels: pd.DataFrame) -> pd.DataFrame:
+        tables = [np.frombuffer(p, dtype=np.int64).reshape(-1, 4) for p in parcels["places"]]
+        places = np.concatenate(tables)
+        sender = np.repeat(parcels["part"].to_numpy(), [len(t) for t in tables])
         stretches: list[bytes] = []
         for sizes, data in zip(parcels["sizes"], parcels["bytes"]):
             data = zstandard.decompress(data)
@@ -311,6 +311,7 @@ def repeated_text(
         # equal windows have the same group number, so a shard is sorted in small portions
         portions = places[:, 3] % -(-sum(map(len, stretches)) // PORTION)
         order = np.argsort(portions, kind="stable")
+        found = []
         for rows in np.split(order, np.flatnonzero(np.diff(portions[order])) + 1):
             at, start, stop = repeated_spans(
                 docs[rows],
@@ -319,23 +320,22 @@ def repeated_text(
                 [stretches[i] for i in rows.tolist()],
                 length,
             )
-            found = places[rows[at]]
-            yield pd.DataFrame(
-                {
-                    "doc": found[:, 0],
-                    "twin": found[:, 1].astype(np.int32),
-                    "start": found[:, 2] + start,
-                    "stop": found[:, 2] + stop,
-                }
-            )
-
-    def compare_shard(parcels: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(compare(parcels), ignore_index=True)
+            row = rows[at]
+            spans = [sender[row], places[row, 0], places[row, 1]]
+            found.append(np.column_stack([*spans, places[row, 2] + start, places[row, 2] + stop]))
+        # one answer to each sender
+        table = np.concatenate(found)
+        table = table[np.argsort(table[:, 0], kind="stable")]
+        cuts = np.flatnonzero(np.diff(table[:, 0])) + 1
+        answers = [(part[0, 0], part[:, 1:].tobytes()) for part in np.split(table, cuts) if len(part)]
+        return pd.DataFrame(answers, columns=["part", "spans"])
 
     def remove(texts: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
+        table = np.frombuffer(b"".join(spans["spans"]), dtype=np.int64).reshape(-1, 4)
+        table = table[np.lexsort((table[:, 2], table[:, 1], table[:, 0]))]
+        cuts = np.flatnonzero(np.diff(table[:, :2], axis=0).any(axis=1)) + 1
         covered = {
-            key: (group["start"].to_numpy(), group["stop"].to_numpy())
-            for key, group in spans.groupby(["doc", "twin"])
+            (int(own[0, 0]), int(own[0, 1])): own[:, 2:].T for own in np.split(table, cuts) if len(own)
         }
         results = []
         for doc_id, doc, twin, text in texts[["doc_id", "doc", "twin", "text"]].itertuples(False):
@@ -343,8 +343,7 @@ def repeated_text(
             merged, kept, last = [], [], 0
             if (doc, twin) in covered:
                 start, stop = covered[doc, twin]
-                order = np.argsort(start, kind="stable")
-                start, stop = start[order], np.maximum.accumulate(stop[order])
+                stop = np.maximum.accumulate(stop)
                 fresh = np.flatnonzero(np.append(True, start[1:] > stop[:-1]))
                 merged = list(
                     zip(start[fresh].tolist(), stop[np.append(fresh[1:] - 1, len(stop) - 1)].tolist())
@@ -364,12 +363,12 @@ def repeated_text(
     parcels = (
         texts.groupBy("part")
         .cogroup(doubtful.withColumn("part", part).groupBy("part"))
-        .applyInPandas(cut, "shard int, places binary, sizes binary, bytes binary")
+        .applyInPandas(cut, "part int, shard int, places binary, sizes binary, bytes binary")
     )
-    spans = parcels.groupBy("shard").applyInPandas(compare_shard, SPAN_SCHEMA)
+    spans = parcels.groupBy("shard").applyInPandas(compare, "part int, spans binary")
     return (
         texts.groupBy("part")
-        .cogroup(spans.withColumn("part", part).groupBy("part"))
+        .cogroup(spans.groupBy("part"))
         .applyInPandas(remove, schema)
     )
 
