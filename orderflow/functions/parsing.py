@@ -17,7 +17,7 @@ ID_DECIMAL = "decimal(38,18)"
 PRICE_DECIMAL = "decimal(24,12)"
 PRICE_TYPE = PRICE_DECIMAL
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # First directory component of the exact form dt=YYYY-MM-DD.
 _PATH_DATE = r"(^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
@@ -32,14 +32,22 @@ def _as_decimal(c: str | Column, decimal_type: str) -> Column:
     return _col(c).try_cast(decimal_type)
 
 
+def _as_truncated(c: str | Column) -> Column:
+    """The number without decimals past the 18th, which the cast would round."""
+    c = _col(c)
+    cut = F.regexp_replace(c, r"(\.[0-9]{18})[0-9]+", "$1")
+    return _as_decimal(F.when(F.length(c) > 19, cut).otherwise(c), ID_DECIMAL)
+
+
 def parse_long(c: str | Column) -> Column:
     """Integer part (toward zero) of the decimal number the text spells, as bigint."""
-    return _as_decimal(c, ID_DECIMAL).try_cast("bigint")
+    return _as_truncated(c).try_cast("bigint")
 
 
 def parse_int(c: str | Column) -> Column:
     """Integer part (toward zero) of the decimal number the text spells, as int."""
-    return _as_decimal(c, ID_DECIMAL).try_cast("int")
+    # by way of bigint: the direct cast goes through a double and rounds 5.99...9 up
+    return parse_long(c).try_cast("int")
 
 
 def parse_price(c: str | Column) -> Column:

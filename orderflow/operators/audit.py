@@ -9,7 +9,7 @@ repeated events change nothing because only minima and maxima are taken.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators.quality import hours_after_day_end
@@ -79,8 +79,12 @@ def days_to_rerun(delivered_days: DataFrame, events: DataFrame) -> DataFrame:
     """
     starts = (
         events.where(F.col("event") == "start")
-        .groupBy("execution_date", "run_id")
-        .agg(F.min("event_at").alias("_started"))
+        .select(
+            "execution_date",
+            "run_id",
+            F.min("event_at").over(Window.partitionBy("run_id")).alias("_started"),
+        )
+        .distinct()
     )
     ends = (
         events.where(F.col("event") == "end")

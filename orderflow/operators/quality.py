@@ -142,17 +142,13 @@ def validate_day(fact: DataFrame, day: str) -> dict:
         rows = counts[0]["rows"]
         negative = counts[0]["negative_revenue"]
         out_of_range = counts[0]["margin_out_of_range"]
-    if rows == 0:
-        raise ValueError(f"validation failed: COUNT(*) = 0 for partition {day}; no rows loaded")
-    if negative > 0:
-        raise ValueError(
-            f"validation failed: {negative} rows have negative gross_revenue for partition {day}"
-        )
-    if out_of_range > 0:
-        raise ValueError(
-            f"validation failed: {out_of_range} rows have margin_pct outside [-100, 100] "
-            f"for partition {day}"
-        )
+    for check, failed, count in (
+        ("empty", rows == 0, rows),
+        ("negative_revenue", negative > 0, negative),
+        ("margin_range", out_of_range > 0, out_of_range),
+    ):
+        if failed:
+            raise ValueError(f"{day} fails the check {check}: {count} rows")
     return {"rows": rows, "negative_revenue": negative, "margin_out_of_range": out_of_range}
 
 

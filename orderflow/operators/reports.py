@@ -166,7 +166,7 @@ def tier_revenue_share(fact: DataFrame) -> DataFrame:
         "order_date",
         "customer_tier",
         money(F.col("_revenue"), "gross_revenue"),
-        (F.col("_revenue").cast("double") / day_total.cast("double")).alias("share"),
+        F.try_divide(F.col("_revenue").cast("double"), day_total.cast("double")).alias("share"),
     )
 
 

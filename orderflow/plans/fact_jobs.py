@@ -28,6 +28,7 @@ from orderflow.plans.oracle import (
     TYPED_FEED_CTE,
 )
 from orderflow.schemas import FILE_COLUMNS, ORDER_LINE_COLUMNS
+from orderflow.sources.csv_feed import set_aside_undated
 from orderflow.sources.tables import read_order_feed, read_shop_customers, read_shop_products
 from orderflow.sources.workspace import new_run_dir
 
@@ -279,3 +280,13 @@ SELECT source_file, any_value(path_date) AS path_date, min(received_at) AS recei
     AS late,
   count(*) AS rows
 FROM typed WHERE path_date IS NOT NULL GROUP BY source_file"""
+
+
+def set_aside_undated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of delivered files whose path has no valid date, stored to be dated and delivered
+    again; all other files load as usual."""
+    return set_aside_undated(read_order_feed(spark, data_dir), new_run_dir(spark, "undated-files"))
+
+
+SET_ASIDE_UNDATED_FILES_SQL = r"""SELECT * FROM order_feed
+WHERE try_cast(nullif(regexp_extract(source_file, '(^|/)dt=(\d{4}-\d{2}-\d{2})/', 2), '') AS DATE) IS NULL"""

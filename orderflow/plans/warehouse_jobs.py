@@ -29,7 +29,7 @@ from orderflow.sources.workspace import new_run_dir
 DEFAULT_DAY = "2026-06-15"
 DEFAULT_RUN = "run-0001"
 # Clock of the single-day example runs, so their load stamps repeat run after run.
-EXAMPLE_LOAD_TIME = dt.datetime(2026, 6, 16, 2, 0, 0)
+EXAMPLE_LOAD_TIME = dt.datetime(2026, 6, 16, 2, tzinfo=dt.timezone.utc)
 
 
 def run_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 RESTART_AFTER_STOP_SQL = f"""WITH {TYPED_FEED_CTE},
 days AS (SELECT DISTINCT path_date AS execution_date FROM typed WHERE path_date IS NOT NULL),
 starts AS (
-  SELECT execution_date, run_id, min(event_at) AS started
-  FROM run_events WHERE event = 'start' GROUP BY 1, 2
+  SELECT DISTINCT execution_date, run_id, min(event_at) OVER (PARTITION BY run_id) AS started
+  FROM run_events WHERE event = 'start'
 ),
 ends AS (
   SELECT run_id, arg_max(status, (event_at, status)) AS status
@@ -110,7 +110,7 @@ WHERE l.run_id IS NULL OR l.status <> 'SUCCESS'"""
 
 def fact_as_of_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as it stood on 2026-05-15 00:00 UTC, from the lines received by then."""
-    cutoff = F.lit(dt.datetime(2026, 5, 15, 0, 0, 0)).cast("timestamp")
+    cutoff = F.lit(dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)).cast("timestamp")
     typed = inputs.typed_feed(spark, data_dir).where(F.col("received_at") < cutoff)
     return publish_fact(inputs.fact_from_lines(spark, data_dir, typed))
 

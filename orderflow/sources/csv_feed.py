@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.parsing import path_date
 from orderflow.schemas import RAW_FEED_COLUMNS
 
 FEED_TEXT_SCHEMA = ", ".join(f"{c} string" for c in RAW_FEED_COLUMNS)
@@ -33,9 +34,14 @@ def _blank_to_null(columns: list[str]) -> list:
 def read_feed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Feed lines of headered CSV files as text, with source_file and received_at.
 
-    A file holding only a header yields no rows. Empty fields read as NULL.
+    Columns are taken by their names in the header, in any order; others are ignored. Files
+    read together need the same header, and one that differs stops the read. A file holding
+    only a header yields no rows. Empty fields read as NULL.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).schema(FEED_TEXT_SCHEMA).csv(paths)
+    raw = spark.read.options(**_CSV_OPTIONS, enforceSchema="false").csv(paths)
+    missing = [c for c in RAW_FEED_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"the header of {paths} lacks {', '.join(missing)}")
     return raw.select(
         *_blank_to_null(RAW_FEED_COLUMNS),
         F.col("_metadata.file_path").alias("source_file"),
@@ -50,6 +56,16 @@ def split_by_path_date(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dated, undated
 
 
+def set_aside_undated(lines: DataFrame, path: str) -> DataFrame:
+    """Store all lines of files without a batch date, as delivered, and return them.
+
+    The files can then be dated and delivered again; ``path`` is a folder to append to.
+    """
+    undated = lines.where(path_date("source_file").isNull())
+    undated.write.mode("append").parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def write_feed_csv(lines: DataFrame, root: str, date_col: str = "dt") -> None:
     """Write feed lines as headered CSV under ``root/dt=YYYY-MM-DD/``, one folder per day.
 

@@ -4,16 +4,19 @@ A table is a folder of numbered snapshots ``v=000001``, ``v=000002`` ... Each wr
 to a new snapshot through Spark's normal job commit, which marks a finished snapshot
 with ``_SUCCESS``. Readers take the highest finished snapshot, so a replace is atomic:
 a writer that fails half-way leaves an unfinished snapshot that nobody reads, and the
-table keeps its previous content. Plain Parquet has no MERGE or DELETE, so upserts and
+table keeps its previous content. The schema of each snapshot is stored beside it, so a
+snapshot without any row reads as an empty table. Plain Parquet has no MERGE or DELETE, so upserts and
 partition replacements build the new content as a DataFrame and write it here.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderflow.sources.workspace import list_dir_names, path_exists
+from orderflow.sources.workspace import list_dir_names, path_exists, read_text, write_text
 
 _PREFIX = "v="
 
@@ -46,6 +49,18 @@ def _snapshot_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/{_PREFIX}{version:06d}"
 
 
+def _schema_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/_schema-{version:06d}.json"
+
+
+def _read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    stored = read_text(spark, _schema_path(table_dir, version))
+    reader = spark.read
+    if stored is not None:
+        reader = reader.schema(StructType.fromJson(json.loads(stored)))
+    return reader.parquet(_snapshot_path(table_dir, version))
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: StructType | None = None):
     """The table's current content; an empty DataFrame of ``schema`` when missing."""
     version = current_version(spark, table_dir)
@@ -53,10 +68,9 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType | None
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
-    reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(_snapshot_path(table_dir, version))
+        return spark.read.schema(schema).parquet(_snapshot_path(table_dir, version))
+    return _read_version(spark, table_dir, version)
 
 
 def write_next(
@@ -73,6 +87,7 @@ def write_next(
     writer = _partitioned(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    write_text(df.sparkSession, _schema_path(table_dir, version), df.schema.json())
     writer.parquet(_snapshot_path(table_dir, version))
     return version
 
@@ -81,7 +96,7 @@ def read_version_at_most(spark: SparkSession, table_dir: str, version: int):
     """The newest finished snapshot numbered at most ``version``, or None."""
     for v in reversed(_versions(spark, table_dir)):
         if v <= version and path_exists(spark, f"{_snapshot_path(table_dir, v)}/_SUCCESS"):
-            return spark.read.parquet(_snapshot_path(table_dir, v))
+            return _read_version(spark, table_dir, v)
     return None
 
 
@@ -96,4 +111,5 @@ def write_version(
     writer = _partitioned(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    write_text(df.sparkSession, _schema_path(table_dir, version), df.schema.json())
     writer.parquet(_snapshot_path(table_dir, version))

@@ -50,6 +50,25 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing one of the same name."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is no such file."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)

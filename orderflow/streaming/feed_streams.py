@@ -58,18 +58,31 @@ def read_event_stream(spark: SparkSession, path: str, files_per_trigger: int = 8
     )
 
 
+#: How long after the newest arrival a line may still come in. A delivery of several files
+#: with one arrival time may spread over many micro-batches.
+LATENESS = "7 days"
+
+
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
+    """Wait for the query if asked to, and fail if it dropped rows as too late."""
     if wait:
         query.awaitTermination()
+        late = sum(
+            state["numRowsDroppedByWatermark"]
+            for progress in query.recentProgress
+            for state in progress["stateOperators"]
+        )
+        if late:
+            raise RuntimeError(f"{late} rows came later than the stream waits for; raise the lateness")
     return query
 
 
 # Exact repeats ---------------------------------------------------------------------
 
 
-def exact_dedupe(lines: DataFrame) -> DataFrame:
-    """Each distinct raw line once; repeats share their file's arrival time."""
-    return lines.withWatermark("received_at", "0 seconds").dropDuplicates(
+def exact_dedupe(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Each distinct raw line once; lines are remembered for ``lateness``."""
+    return lines.withWatermark("received_at", lateness).dropDuplicates(
         RAW_FEED_COLUMNS + FILE_COLUMNS
     )
 
@@ -241,7 +254,7 @@ def start_run_status(
 # Intake per hour -------------------------------------------------------------------
 
 
-def intake_counts(lines: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def intake_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Rows and rejected rows per arrival hour and file."""
     rejected = raw_reject_reason().isNotNull()
     return (

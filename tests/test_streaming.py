@@ -88,3 +88,33 @@ def test_restarted_fact_stream_repeats_nothing(spark, scratch):
         )
     rows = snapshots.read_current(spark, fact_dir).collect()
     assert sorted(r.order_item_id for r in rows) == [1, 2]
+
+
+def test_one_delivery_over_many_batches_loses_no_line(spark, scratch):
+    lines = [[R.line(str(i), "1", received=_at(3))] for i in range(5)]
+    glob = _land(spark, os.path.join(scratch, "landing"), [*lines, [R.line("9", "1", received=_at(1))]])
+    sink = os.path.join(scratch, "out")
+    feed_streams.start_exact_dedupe(
+        feed_streams.read_feed_stream(spark, glob, 1), sink, os.path.join(scratch, "ckpt")
+    )
+    assert spark.read.parquet(sink).count() == 6
+
+
+def test_late_files_count_in_the_intake(spark, scratch):
+    batches = [[R.line("1", "1", received=_at(20))], [R.line("2", "1", received=_at(21))], [R.line("3", "1", received=_at(2))]]
+    glob = _land(spark, os.path.join(scratch, "landing"), batches)
+    table = os.path.join(scratch, "intake")
+    feed_streams.start_intake_monitor(
+        feed_streams.read_feed_stream(spark, glob, 1), table, os.path.join(scratch, "ckpt")
+    )
+    assert sum(r.rows for r in feed_streams.latest_snapshot(spark, table).collect()) == 3
+
+
+def test_a_stream_that_starts_with_invalid_lines_goes_on(spark, scratch):
+    glob = _land(spark, os.path.join(scratch, "landing"), [[R.line("1", "1", qty="0")], [R.line("2", "1")]])
+    fact_dir = os.path.join(scratch, "fact")
+    feed_streams.start_order_fact(
+        feed_streams.read_feed_stream(spark, glob, 1), R.customers(spark), R.products(spark),
+        fact_dir, os.path.join(scratch, "ckpt"), summary_dir=os.path.join(scratch, "summary"),
+    )
+    assert [r.order_item_id for r in snapshots.read_current(spark, fact_dir).collect()] == [2]

@@ -95,13 +95,13 @@ def test_validation_bounds(spark, price, cost, ok):
     if ok:
         validate_day(fact, "2026-06-01")
     else:
-        with pytest.raises(ValueError, match="margin_pct outside"):
+        with pytest.raises(ValueError, match="margin_range"):
             validate_day(fact, "2026-06-01")
 
 
 def test_validation_checks_only_the_day(spark):
     fact = _batch(spark, [R.line("1", "1", date="2026-06-02")])
-    with pytest.raises(ValueError, match=r"COUNT\(\*\) = 0"):
+    with pytest.raises(ValueError, match="fails the check empty"):
         validate_day(fact, "2026-06-01")
     validate_day(fact, "2026-06-02")
 
@@ -259,3 +259,31 @@ def test_daily_job_from_csv_files(spark, scratch):
             spark, os.path.join(scratch, "no-date-here"), R.customers(spark), R.products(spark),
             "run-2", wh, os.path.join(scratch, "staging"),
         )
+
+
+def test_an_empty_first_day_fails_and_the_next_day_loads(spark, scratch):
+    wh = ParquetWarehouse(spark, os.path.join(scratch, "wh"))
+    feed = R.typed(spark, [R.line("1", "9")])
+    with pytest.raises(ValueError, match="2026-05-31 fails the check empty"):
+        daily.run_daily_batch(
+            feed, R.customers(spark), R.products(spark), "2026-05-31", "run-0", wh, os.path.join(scratch, "st")
+        )
+    assert wh.fact().count() == 0
+    daily.run_daily_batch(
+        feed, R.customers(spark), R.products(spark), "2026-06-01", "run-1", wh, os.path.join(scratch, "st")
+    )
+    assert [r.order_item_id for r in wh.fact().collect()] == [1]
+    assert {r.run_id: r.status for r in wh.run_log().collect()} == {"run-0": "FAILED", "run-1": "SUCCESS"}
+
+
+def test_a_run_starts_at_its_earliest_start_on_any_date(spark):
+    day, other = dt.date(2026, 6, 1), dt.date(2026, 6, 2)
+    events = [
+        ("a", "m", other, "start", dt.datetime(2026, 6, 1, 1), "RUNNING", None, None, None),
+        ("a", "m", day, "start", dt.datetime(2026, 6, 1, 9), "RUNNING", None, None, None),
+        ("a", "m", day, "end", dt.datetime(2026, 6, 1, 10), "FAILED", None, None, None),
+        ("b", "m", day, "start", dt.datetime(2026, 6, 1, 5), "RUNNING", None, None, None),
+        ("b", "m", day, "end", dt.datetime(2026, 6, 1, 6), "SUCCESS", 1, 1, None),
+    ]
+    days = spark.createDataFrame([(day,)], "execution_date date")
+    assert days_to_rerun(days, spark.createDataFrame(events, RUN_EVENT_SCHEMA)).count() == 0
