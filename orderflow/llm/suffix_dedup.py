@@ -6,7 +6,9 @@ with a smaller id, is a repeat; each byte that a repeat covers is removed.
 1. Each window of ``length`` bytes is represented by one short string inside it, the one
    with the smallest hash. Equal windows have equal representatives, and neighbouring windows
    mostly share theirs, so a document has one run of windows for every few dozen bytes. A
-   window whose representative occurs once in the collection can't be a repeat.
+   window whose representative occurs once in the collection can't be a repeat. To find those,
+   each part of the documents sends its distinct hashes with their counts to the shards that
+   own them, and gets one byte back for each.
 2. The text under all other runs is dealt to shards by the representative, so equal windows
    meet in one shard.
 3. Each shard builds the suffix array of its distinct stretches by the difference-cover
@@ -21,7 +23,7 @@ is split: its windows are dealt one by one, by their whole content.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -38,7 +40,6 @@ GRAM = 32
 PORTION = 2_000_000
 _PIECE = 1 << 20
 _PRIME = np.uint64(0x100000001B3)
-RUN_SCHEMA = "doc bigint, twin int, start bigint, windows int, gram bigint"
 RESULT_SCHEMA = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
 )
@@ -132,6 +133,36 @@ def window_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return owner[first], first - begins[owner[first]], count, grams[chosen[first]].view(np.int64)
 
 
+def text_runs(texts: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of windows of a part: rows of document, twin, start and windows, and their hashes."""
+    tables, hashes = [np.zeros((0, 4), dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+    owners: list[tuple[int, int, int]] = []
+    pieces: list[bytes] = []
+
+    def flush() -> None:
+        owner, start, windows, gram = window_runs(pieces, length)
+        table = np.array(owners, dtype=np.int64).reshape(-1, 3)[owner]
+        tables.append(np.column_stack([table[:, :2], table[:, 2] + start, windows]))
+        hashes.append(gram.view(np.uint64))
+        owners.clear()
+        pieces.clear()
+
+    size = 0
+    for doc, twin, text in zip(texts["doc"], texts["twin"], texts["text"]):
+        raw = text.encode("utf-8", "replace")
+        # windows of a long text are shared out among pieces that overlap
+        for at in range(0, max(1, len(raw) - length + 1), _PIECE):
+            owners.append((doc, twin, at))
+            pieces.append(raw[at : at + _PIECE + length - 1])
+            size += len(pieces[-1])
+            if size > _PIECE:
+                flush()
+                size = 0
+    if pieces:
+        flush()
+    return np.concatenate(tables), np.concatenate(hashes)
+
+
 def repeated_spans(
     docs: np.ndarray, starts: np.ndarray, groups: np.ndarray, stretches: list[bytes], length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,47 +263,39 @@ def repeated_text(
         schema.add(keyed.schema["others"])
     part = F.pmod(F.xxhash64("doc"), F.lit(parts)).cast("int").alias("part")
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def found(owners: list[tuple], pieces: list[bytes]) -> pd.DataFrame:
-            owner, start, windows, gram = window_runs(pieces, length)
-            table = np.array(owners, dtype=np.int64).reshape(-1, 3)[owner]
-            return pd.DataFrame(
-                {
-                    "doc": table[:, 0],
-                    "twin": table[:, 1].astype(np.int32),
-                    "start": table[:, 2] + start,
-                    "windows": windows.astype(np.int32),
-                    "gram": gram,
-                }
-            )
-
-        for batch in batches:
-            owners, pieces, size = [], [], 0
-            for doc, twin, text in zip(batch["doc"], batch["twin"], batch["text"]):
-                raw = text.encode("utf-8", "replace")
-                # windows of a long text are shared out among pieces that overlap
-                for at in range(0, max(1, len(raw) - length + 1), _PIECE):
-                    owners.append((doc, twin, at))
-                    pieces.append(raw[at : at + _PIECE + length - 1])
-                    size += len(pieces[-1])
-                    if size > _PIECE:
-                        yield found(owners, pieces)
-                        owners, pieces, size = [], [], 0
-            if pieces:
-                yield found(owners, pieces)
-
-    found = keyed.select("doc", "twin", "text").mapInPandas(runs, RUN_SCHEMA)
-    counts = found.groupBy("gram").agg(F.count(F.lit(1)).alias("runs")).where(F.col("runs") > 1)
-    doubtful = found.join(counts, "gram").withColumn("common", F.col("runs") > most_runs)
-
-    def cut(key: tuple, texts: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+    def ask(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
+        grams, counts = np.unique(text_runs(texts, length)[1], return_counts=True)
+        owner = ((grams >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+        cuts = np.flatnonzero(np.diff(owner)) + 1
+        questions = [
+            (key[0], int(to[0]), own.tobytes(), count.astype(np.int32).tobytes())
+            for to, own, count in zip(*(np.split(x, cuts) for x in (owner, grams, counts)))
+            if len(own)
+        ]
+        return pd.DataFrame(questions, columns=["part", "shard", "grams", "counts"])
+
+    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+        grams = np.frombuffer(b"".join(asked["grams"]), dtype=np.uint64)
+        counts = np.frombuffer(b"".join(asked["counts"]), dtype=np.int32)
+        _, same = np.unique(grams, return_inverse=True)
+        total = np.bincount(same, weights=counts)[same]
+        kinds = (total > 1).astype(np.uint8) + (total > most_runs)
+        ends = np.cumsum([len(g) // 8 for g in asked["grams"]])[:-1]
+        return asked[["part", "shard"]].assign(kinds=[k.tobytes() for k in np.split(kinds, ends)])
+
+    def cut(key: tuple, texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         raw = {
             (doc, twin): text.encode("utf-8", "replace")
             for doc, twin, text in zip(texts["doc"], texts["twin"], texts["text"])
         }
+        # answers in the order of their shards are in the order of the hashes asked about
+        kinds = np.frombuffer(b"".join(answers.sort_values("shard")["kinds"]), dtype=np.uint8)
+        runs, grams = text_runs(texts, length)
+        kind = kinds[np.unique(grams, return_inverse=True)[1]]
+        doubtful = kind > 0
+        columns = [*runs[doubtful].T, grams[doubtful].view(np.int64), kind[doubtful] == 2]
         sent: dict[int, list[tuple[int, int, int, int, bytes]]] = {}
-        columns = ("doc", "twin", "start", "windows", "gram", "common")
-        for doc, twin, start, windows, gram, common in zip(*(runs[c].tolist() for c in columns)):
+        for doc, twin, start, windows, gram, common in zip(*(c.tolist() for c in columns)):
             data = raw[doc, twin]
             if common:
                 for at in range(start, start + windows):
@@ -360,9 +383,13 @@ def repeated_text(
         return result.astype({"doc_id": "Int64"})
 
     texts = keyed.withColumn("part", part)
+    asked = texts.groupBy("part").applyInPandas(
+        ask, "part int, shard int, grams binary, counts binary"
+    )
+    answers = asked.groupBy("shard").applyInPandas(answer, "part int, shard int, kinds binary")
     parcels = (
         texts.groupBy("part")
-        .cogroup(doubtful.withColumn("part", part).groupBy("part"))
+        .cogroup(answers.groupBy("part"))
         .applyInPandas(cut, "part int, shard int, places binary, sizes binary, bytes binary")
     )
     spans = parcels.groupBy("shard").applyInPandas(compare, "part int, spans binary")
