@@ -7,6 +7,7 @@ unique in a batch (the fact build guarantees it), so every merge is one shuffle
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,12 @@ def dates_of_keys(target: DataFrame, batch: DataFrame, key: str, date_col: str)
     return old.select(date_col).unionByName(batch.select(date_col)).distinct()
 
 
+def rows_on_dates(df: DataFrame, date_col: str, dates: Sequence[dt.date | None]) -> DataFrame:
+    """Rows on the given dates, None included; prunes a table partitioned by date."""
+    wanted = F.col(date_col).isin([d for d in dates if d is not None])
+    return df.where(wanted | F.col(date_col).isNull() if None in dates else wanted)
+
+
 def replace_dates(
     target: DataFrame, new_rows: DataFrame, dates: DataFrame, date_col: str
 ) -> DataFrame:

@@ -5,13 +5,18 @@ to a new snapshot through Spark's normal job commit, which marks a finished snap
 with ``_SUCCESS``. Readers take the highest finished snapshot, so a replace is atomic:
 a writer that fails half-way leaves an unfinished snapshot that nobody reads, and the
 table keeps its previous content. The schema of each snapshot is stored beside it, so a
-snapshot without any row reads as an empty table. Plain Parquet has no MERGE or DELETE, so upserts and
-partition replacements build the new content as a DataFrame and write it here.
+snapshot without any row reads as an empty table.
+
+A write may replace only some dates of a table partitioned by date. The new snapshot then
+holds just those, beside a list of the partition folders of earlier snapshots that stay part
+of the table. The list is written before the data, so ``_SUCCESS`` makes both count at once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +24,7 @@ from pyspark.sql.types import StructType
 from orderflow.sources.workspace import list_dir_names, path_exists, read_text, write_text
 
 _PREFIX = "v="
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
@@ -53,12 +59,35 @@ def _schema_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/_schema-{version:06d}.json"
 
 
-def _read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+def _kept_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/_kept-{version:06d}.json"
+
+
+def _kept_partitions(spark: SparkSession, table_dir: str, version: int) -> list[str] | None:
+    """Folders of earlier snapshots that belong to this one; None if it is complete in itself."""
+    stored = read_text(spark, _kept_path(table_dir, version))
+    return None if stored is None else json.loads(stored)
+
+
+def partition_folders(spark: SparkSession, table_dir: str, version: int) -> list[str]:
+    """Partition folders that make up a snapshot, relative to the table's folder."""
+    own = [n for n in list_dir_names(spark, _snapshot_path(table_dir, version)) if "=" in n]
+    kept = _kept_partitions(spark, table_dir, version) or []
+    return kept + [f"{_PREFIX}{version:06d}/{name}" for name in sorted(own)]
+
+
+def _read_version(
+    spark: SparkSession, table_dir: str, version: int, schema: StructType | None = None
+) -> DataFrame:
     stored = read_text(spark, _schema_path(table_dir, version))
-    reader = spark.read
-    if stored is not None:
-        reader = reader.schema(StructType.fromJson(json.loads(stored)))
-    return reader.parquet(_snapshot_path(table_dir, version))
+    if schema is None and stored is not None:
+        schema = StructType.fromJson(json.loads(stored))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    if not _kept_partitions(spark, table_dir, version):
+        return reader.parquet(_snapshot_path(table_dir, version))
+    root = table_dir.rstrip("/")
+    folders = [f"{root}/{name}" for name in partition_folders(spark, table_dir, version)]
+    return reader.option("basePath", root).parquet(*folders).select(*schema.names)
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: StructType | None = None):
@@ -68,48 +97,73 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType | None
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
-    if schema is not None:
-        return spark.read.schema(schema).parquet(_snapshot_path(table_dir, version))
-    return _read_version(spark, table_dir, version)
+    return _read_version(spark, table_dir, version, schema)
+
+
+def _write(
+    df: DataFrame,
+    table_dir: str,
+    version: int,
+    mode: str,
+    partition_by: list[str] | None,
+    replaced: Sequence[dt.date | None] | None,
+) -> None:
+    spark = df.sparkSession
+    writer = _partitioned(df, partition_by).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if replaced is not None:
+        base = _finished_at_most(spark, table_dir, version - 1)
+        before = [] if base is None else partition_folders(spark, table_dir, base)
+        gone = {f"{partition_by[0]}={_NULL_PARTITION if d is None else d}" for d in replaced}
+        kept = [folder for folder in before if folder.split("/")[1] not in gone]
+        write_text(spark, _kept_path(table_dir, version), json.dumps(kept))
+    write_text(spark, _schema_path(table_dir, version), df.schema.json())
+    writer.parquet(_snapshot_path(table_dir, version))
 
 
 def write_next(
-    df: DataFrame, table_dir: str, partition_by: list[str] | None = None
+    df: DataFrame,
+    table_dir: str,
+    partition_by: list[str] | None = None,
+    replaced: Sequence[dt.date | None] | None = None,
 ) -> int:
     """Write ``df`` as the next snapshot and return its number.
 
-    Stale unfinished snapshots are skipped, never reused, so a retry cannot mix files
-    of two attempts.
+    With ``replaced``, ``df`` holds the new content of those dates only, and all other
+    partitions of the current snapshot stay as they are. Stale unfinished snapshots are
+    skipped, never reused, so a retry cannot mix files of two attempts.
     """
-    spark = df.sparkSession
-    existing = _versions(spark, table_dir)
+    existing = _versions(df.sparkSession, table_dir)
     version = (existing[-1] if existing else 0) + 1
-    writer = _partitioned(df, partition_by).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    write_text(df.sparkSession, _schema_path(table_dir, version), df.schema.json())
-    writer.parquet(_snapshot_path(table_dir, version))
+    _write(df, table_dir, version, "errorifexists", partition_by, replaced)
     return version
 
 
-def read_version_at_most(spark: SparkSession, table_dir: str, version: int):
-    """The newest finished snapshot numbered at most ``version``, or None."""
+def _finished_at_most(spark: SparkSession, table_dir: str, version: int) -> int | None:
     for v in reversed(_versions(spark, table_dir)):
         if v <= version and path_exists(spark, f"{_snapshot_path(table_dir, v)}/_SUCCESS"):
-            return _read_version(spark, table_dir, v)
+            return v
     return None
 
 
+def read_version_at_most(spark: SparkSession, table_dir: str, version: int):
+    """The newest finished snapshot numbered at most ``version``, or None."""
+    found = _finished_at_most(spark, table_dir, version)
+    return None if found is None else _read_version(spark, table_dir, found)
+
+
 def write_version(
-    df: DataFrame, table_dir: str, version: int, partition_by: list[str] | None = None
+    df: DataFrame,
+    table_dir: str,
+    version: int,
+    partition_by: list[str] | None = None,
+    replaced: Sequence[dt.date | None] | None = None,
 ) -> None:
     """Write ``df`` as snapshot ``version``, replacing an unfinished earlier attempt.
 
     Used where the version number comes from the caller (a streaming micro-batch id),
-    so re-running the same micro-batch rewrites the same snapshot.
+    so re-running the same micro-batch rewrites the same snapshot. ``replaced`` is as in
+    :func:`write_next`.
     """
-    writer = _partitioned(df, partition_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    write_text(df.sparkSession, _schema_path(table_dir, version), df.schema.json())
-    writer.parquet(_snapshot_path(table_dir, version))
+    _write(df, table_dir, version, "overwrite", partition_by, replaced)

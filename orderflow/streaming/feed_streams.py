@@ -31,7 +31,7 @@ from orderflow.operators.joins import fits_broadcast
 from orderflow.operators.feed import type_feed
 from orderflow.operators.quality import raw_reject_reason
 from orderflow.operators.summary import daily_category_sales
-from orderflow.operators.warehouse import replace_dates
+from orderflow.operators.warehouse import replace_dates, rows_on_dates
 from orderflow.schemas import FILE_COLUMNS, ORDER_LINE_COLUMNS, RAW_FEED_COLUMNS, RUN_LOG_COLUMNS
 from orderflow.sources import snapshots
 
@@ -132,25 +132,29 @@ class FactUpdater:
         spark = batch.sparkSession
         candidates = dedupe_latest(clean_lines(type_feed(batch))).select(*ORDER_LINE_COLUMNS)
         previous = snapshots.read_version_at_most(spark, self.fact_dir, batch_id)
-        if previous is None:
-            best = candidates
-            touched = best.select("order_date")
-            merged = enrich(
-                best, self.customers, self.products, self.run_id, small_dimensions=self.small
-            )
-        else:
+        best, touched = candidates, candidates.select("order_date")
+        if previous is not None:
             old = previous.join(candidates.select("order_item_id"), "order_item_id", "left_semi")
             best = dedupe_latest(old.select(*ORDER_LINE_COLUMNS).unionByName(candidates))
             touched = best.select("order_date").unionByName(old.select("order_date"))
-            fresh = enrich(
-                best, self.customers, self.products, self.run_id, small_dimensions=self.small
-            )
-            kept = previous.join(best.select("order_item_id"), "order_item_id", "left_anti")
-            merged = kept.unionByName(fresh.select(*previous.columns))
+        merged = enrich(
+            best, self.customers, self.products, self.run_id, small_dimensions=self.small
+        )
         # The dates a micro-batch touches are few (bounded by the calendar); collect them
-        # before the write so the summary step does not recompute the merge.
+        # before the write, which rewrites those dates only.
         dates = [r["order_date"] for r in touched.distinct().collect()]
-        snapshots.write_version(merged, self.fact_dir, batch_id + 1, partition_by=["order_date"])
+        if previous is not None:
+            kept = rows_on_dates(previous, "order_date", dates).join(
+                best.select("order_item_id"), "order_item_id", "left_anti"
+            )
+            merged = kept.unionByName(merged.select(*previous.columns))
+        snapshots.write_version(
+            merged,
+            self.fact_dir,
+            batch_id + 1,
+            partition_by=["order_date"],
+            replaced=None if previous is None else dates,
+        )
         if self.summary_dir is not None:
             self._update_summary(spark, batch_id, dates)
 

@@ -60,6 +60,25 @@ def test_failed_write_leaves_the_table_unchanged(spark, scratch):
     assert [r.order_item_id for r in wh.fact().collect()] == [1]
 
 
+def test_untouched_dates_keep_their_files(spark, scratch):
+    wh = ParquetWarehouse(spark, scratch)
+    days = ["2026-06-01", "2026-06-02", "2026-06-03"]
+    first = [R.line(str(i), "9", date=day) for i, day in enumerate(days, 1)]
+    wh.upsert_fact(_batch(spark, first), _stamp(T1))
+    stored = wh.fact().select("order_date", F.input_file_name().alias("file"))
+    files = {r.order_date: r.file for r in stored.collect()}
+    # Item 1 moves to the second day, so its first day ends empty; the third stays as it is.
+    wh.upsert_fact(_batch(spark, [R.line("1", "10", date=days[1])], "run-2"), _stamp(T2))
+    wh.upsert_fact(_batch(spark, []), _stamp(T2))
+    now = wh.fact().select("*", F.input_file_name().alias("file"))
+    rows = R.by_key(now)
+    third = dt.date(2026, 6, 3)
+    assert {k: r.order_date.day for k, r in rows.items()} == {1: 2, 2: 2, 3: 3}
+    assert rows[3].file == files[third] and rows[2].file != files[dt.date(2026, 6, 2)]
+    assert {r.loaded_at for r in rows.values()} == {T1}
+    assert "v" not in now.columns
+
+
 def test_summary_of_touched_dates_is_rebuilt_and_a_moved_day_empties(spark, scratch):
     wh = ParquetWarehouse(spark, scratch)
     _, touched = wh.upsert_fact(_batch(spark, [R.line("1", "9")]), _stamp(T1))
