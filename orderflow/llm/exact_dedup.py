@@ -2,7 +2,8 @@
 
 1. Every document gets a fingerprint of its normalised text. Documents form blocks.
 2. Each block sends every owner of a fingerprint range its sorted distinct fingerprints as a
-   Golomb-Rice code, about the logarithm of the gap between neighbours in bits.
+   Golomb-Rice code, about the logarithm of the gap between neighbours in bits. A block that
+   several tasks read arrives in several codes, which the owner joins.
 3. Owners answer with one bit for each fingerprint: was it sent by any other block?
 4. Blocks mark their documents by those bits and by repeats within the block. Only the marked
    documents, the suspects, are shuffled with their text and grouped by the text itself, so
@@ -75,7 +76,7 @@ def suspects(prints: DataFrame, owners: int) -> DataFrame:
     """Documents whose fingerprint occurs again, by an exchange of codes and bitmaps.
 
     ``prints`` has ``row``, ``block`` and ``print``; the result is the ``row`` of suspects.
-    Rows of a block must be next to each other in one partition.
+    The rows of a block may lie in any partitions; next to each other they need fewer codes.
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,11 +97,14 @@ def suspects(prints: DataFrame, owners: int) -> DataFrame:
             yield parcels(block, parts)
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        sent = [rice_decode(code) for code in rows["code"]]
-        values, counts = np.unique(np.concatenate(sent), return_counts=True)
+        sent = {
+            block: np.unique(np.concatenate([rice_decode(code) for code in codes]))
+            for block, codes in rows.groupby("block")["code"]
+        }
+        values, counts = np.unique(np.concatenate(list(sent.values())), return_counts=True)
         shared = values[counts > 1]
-        bitmaps = [np.packbits(np.isin(s, shared)).tobytes() for s in sent]
-        return pd.DataFrame({"owner": rows["owner"], "block": rows["block"], "bitmap": bitmaps})
+        bitmaps = [np.packbits(np.isin(s, shared)).tobytes() for s in sent.values()]
+        return pd.DataFrame({"owner": rows["owner"].iloc[0], "block": list(sent), "bitmap": bitmaps})
 
     def mark(rows: pd.DataFrame, bitmaps: pd.DataFrame) -> pd.DataFrame:
         values = rows["print"].to_numpy().view(np.uint64)

@@ -31,6 +31,20 @@ def test_exact_copies_match_a_dictionary(spark):
         assert row.kept == (row.doc_id == row.keep_id)
 
 
+def test_suspects_of_a_block_read_by_several_tasks(spark):
+    draw = np.random.default_rng(7)
+    values = draw.integers(-(1 << 63), 1 << 63, 400)
+    values[300:] = values[:100]  # block 1 repeats some of block 0
+    values[150:160] = values[140:150]  # and block 0 some of its own
+    rows = [(i, i // 200, int(v)) for i, v in enumerate(values)]
+    prints = spark.createDataFrame(rows[::2] + rows[1::2], "row bigint, block bigint, print bigint")
+    _, at, counts = np.unique(values, return_inverse=True, return_counts=True)
+    expected = np.flatnonzero(counts[at] > 1).tolist()
+    for tasks in (1, 2, 5):
+        found = exact_dedup.suspects(prints.coalesce(1).repartition(tasks), 3).collect()
+        assert sorted(r.row for r in found) == expected
+
+
 def test_suffix_array_is_sorted():
     draw = np.random.default_rng(3)
     for size in [*range(12), 100, 301]:
