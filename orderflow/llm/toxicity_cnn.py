@@ -8,9 +8,11 @@ documents of each class.
 
 Long clean texts have more chances for a large response, and languages differ in how their
 words hash, so the threshold is calibrated by language: documents are assigned to a language
-group by their commonest short words, learned from the training texts, and each group gets
-the cut that separates its own training documents best. Scores are shifted so that this cut
-is always the stated threshold.
+group by their commonest short words, learned from a sample of each language, and each group
+gets the cut that separates its own labelled documents best. For that, all labelled documents
+that are not held out are scored and counted. A group with fewer than ``LEAST`` of them in
+either class gets the common cut. Scores are shifted so that this cut is always the stated
+threshold.
 
 Defined results: a null text counts as empty; a text without words gets the score of a
 document in which no filter responds; repeated rows get equal scores; a null id is kept and
@@ -20,6 +22,7 @@ score is the share of class 1 among the sampled labels (0 without labels).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +30,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.common import held_out, labelled_sample, text_blocks
+from orderflow.llm.common import held_out, ids_and_texts, labelled_sample, text_blocks
 from orderflow.llm.word_hashes import Words, hash_words
 
 BUCKETS = 1 << 15
 WIDTHS = (1, 2, 3)
+#: Labelled documents of each class that a language group needs for a cut of its own.
+LEAST = 5
+#: Logits are counted in steps of this size.
+STEP = 0.02
 
 
 class Network(NamedTuple):
@@ -189,19 +196,112 @@ def common_words(found: Words, langs: list[str | None], size: int = 40) -> dict[
     return chosen
 
 
-def best_cut(values: np.ndarray, labels: np.ndarray) -> float:
-    """The logit between the classes with the fewest errors, in the middle of its gap."""
-    order = np.argsort(values, kind="stable")
-    values, labels = values[order], labels[order]
-    wrong = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate(
-        [np.cumsum((1 - labels)[::-1])[::-1], [0]]
+def judged(
+    network: Network, group_words: dict[str, np.ndarray], texts: list[str]
+) -> tuple[list[str], np.ndarray]:
+    """Language group and logit of each text."""
+    groups: list[str] = []
+    values = [np.zeros(0)]
+    for block in text_blocks(texts):
+        found = hash_words(block)
+        groups += language_groups(found, group_words)
+        values.append(logits(network, found))
+    return groups, np.concatenate(values)
+
+
+def best_cut(values: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit with the fewest errors, in the middle of its gap.
+
+    ``clean`` and ``toxic`` are the weights of both classes at each of the ascending values.
+    """
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate(
+        [np.cumsum(clean[::-1])[::-1], [0]]
     )
     edges = np.concatenate([[values[0] - 1], values, [values[-1] + 1]])
-    gaps = np.where(wrong == wrong.min(), np.diff(edges), -1)
+    gaps = np.where(np.isclose(wrong, wrong.min()), np.diff(edges), -1)
     at = int(gaps.argmax())
     return float((edges[at] + edges[at + 1]) / 2)
 
 
+def language_words(docs: DataFrame, lang_col: str, per_lang: int = 500) -> dict[str, np.ndarray]:
+    """Common words of every language, from about ``per_lang`` documents of each."""
+    named = docs.where(~held_out("doc_id") & F.col(lang_col).isNotNull()).select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col(lang_col).alias("lang")
+    )
+    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sample = (
+        named.join(F.broadcast(sizes), "lang")
+        .where(F.pmod(F.xxhash64("doc_id"), F.col("size")) < per_lang)
+        .select("text", "lang")
+        .toPandas()
+    )
+    return common_words(hash_words(sample["text"].tolist()), sample["lang"].tolist())
+
+
+def count_logits(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str,
+    network: Network,
+    group_words: dict[str, np.ndarray],
+    fitted: np.ndarray,
+) -> pd.DataFrame:
+    """``lang, step, label, seen, docs``: labelled documents that are not held out, counted.
+
+    ``seen`` tells the ids in ``fitted``, which the network has learned from.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((network, group_words, fitted))
+    usable = labels.where(~held_out("doc_id")).select(
+        "doc_id", F.col(label_col).cast("int").alias("label")
+    )
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        network, group_words, fitted = shared.value
+        for rows in batches:
+            groups, values = judged(network, group_words, rows["text"].tolist())
+            found = pd.DataFrame(
+                {
+                    "lang": groups,
+                    "step": np.rint(values / STEP).astype(int),
+                    "label": rows["label"],
+                    "seen": rows["doc_id"].isin(fitted),
+                }
+            )
+            yield found.groupby(list(found.columns)).size().reset_index(name="docs")
+
+    keys = ["lang", "step", "label", "seen"]
+    return (
+        ids_and_texts(docs)
+        .join(usable.where(F.col("label").isin(0, 1)), "doc_id")
+        .mapInPandas(count, "lang string, step bigint, label int, seen boolean, docs bigint")
+        .groupBy(*keys)
+        .agg(F.sum("docs").alias("docs"))
+        .toPandas()
+    )
+
+
+def language_cuts(counts: pd.DataFrame, names: list[str], share: float) -> dict[str, float]:
+    """The cut of each language group with enough documents, and under ``""`` the common one.
+
+    Documents that the network has learned from count only where the others are too few.
+    Classes are weighted to the ``share`` of toxic documents that the network was fitted to.
+    """
+    cuts: dict[str, float] = {}
+    for part in (counts[~counts["seen"]], counts):
+        table = part.pivot_table(
+            index=["lang", "step"], columns="label", values="docs", aggfunc="sum", fill_value=0
+        ).reindex(columns=[0, 1], fill_value=0)
+        weights = np.array([1 - share, share]) / np.maximum(table.sum().to_numpy(), 1)
+        for name in ["", *names]:
+            mine = table if name == "" else table[table.index.get_level_values("lang") == name]
+            if name in cuts or mine.sum().min() < (LEAST if name else 1):
+                continue
+            steps = mine.groupby(level="step").sum()
+            clean, toxic = (steps.to_numpy() * weights).T
+            cuts[name] = best_cut(steps.index.to_numpy() * STEP, clean, toxic)
+    return cuts
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -209,15 +309,13 @@ def fit_toxicity(
     lang_col: str = "lang",
     per_class: int = 3000,
 ) -> ToxicityModel:
-    """Fit to at most ``per_class`` labelled, not held-out documents of each class.
+    """Fit the network to at most ``per_class`` labelled, not held-out documents of each class.
 
-    The language column only names the groups while thresholds are calibrated; scoring
-    reads the text alone.
+    The cuts come from all labelled documents that are not held out. The language column only
+    names the groups while thresholds are calibrated; scoring reads the text alone.
     """
-    chosen = labelled_sample(docs, labels, label_col, per_class)
-    langs = docs.select("doc_id", F.col(lang_col).alias("lang")).where(~held_out("doc_id"))
     sample = (
-        chosen.join(langs.dropDuplicates(["doc_id"]), "doc_id", "left")
+        labelled_sample(docs, labels, label_col, per_class)
         .toPandas()
         .sort_values(["doc_id", "label"], ignore_index=True)
     )
@@ -231,15 +329,13 @@ def fit_toxicity(
     network = train_network(
         [t for t, f in zip(texts, fitting) if f], classes[fitting].astype(np.float32)
     )
-    group_words = common_words(found, [x if isinstance(x, str) else None for x in sample["lang"]])
-    groups = np.array(language_groups(found, group_words))
-    values = logits(network, found)
-    cuts = {"": best_cut(values[~fitting], classes[~fitting])}
-    for name in group_words:
-        mine = (groups == name) & ~fitting
-        if min((classes[mine] == 0).sum(), (classes[mine] == 1).sum()) >= 5:
-            cuts[name] = best_cut(values[mine], classes[mine])
-    return ToxicityModel(network, group_words, cuts, float(classes.mean()))
+    group_words = language_words(docs, lang_col)
+    fitted = sample["doc_id"].to_numpy()[fitting]
+    counts = count_logits(docs, labels, label_col, network, group_words, fitted)
+    share = float(classes.mean())
+    return ToxicityModel(
+        network, group_words, language_cuts(counts, sorted(group_words), share), share
+    )
 
 
 def toxicity_scores(model: ToxicityModel, texts: list[str], threshold: float) -> np.ndarray:
@@ -247,15 +343,9 @@ def toxicity_scores(model: ToxicityModel, texts: list[str], threshold: float) ->
     if model.network is None:
         return np.full(len(texts), model.share)
     level = np.log(threshold / (1 - threshold))
-    scores = []
-    for block in text_blocks(texts):
-        found = hash_words(block)
-        cuts = [
-            model.cuts.get(g, model.cuts[""]) for g in language_groups(found, model.group_words)
-        ]
-        curve = np.clip(logits(model.network, found) - np.array(cuts) + level, -30, 30)
-        scores.append(1 / (1 + np.exp(-curve)))
-    return np.concatenate(scores) if scores else np.zeros(0)
+    groups, values = judged(model.network, model.group_words, texts)
+    cuts = np.array([model.cuts.get(group, model.cuts[""]) for group in groups])
+    return 1 / (1 + np.exp(-np.clip(values - cuts + level, -30, 30)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

@@ -37,6 +37,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert np.mean([r.predicted == int(r.doc_id % 3 == 0) for r in rows]) > 0.97
 
 
+def test_rare_languages_get_their_own_toxicity_cut(spark):
+    docs, labels = _labelled(spark, lambda text: text + " gromp blarg")  # invented insults
+    # 60 documents of an invented second language, too few to be in the network's sample often
+    rare = [(1000 + i, " ".join(f"zu{w[::-1]}" for w in prose(i).split()) + " gromp" * (i % 2), "zz") for i in range(60)]
+    docs = docs.union(spark.createDataFrame(rare, docs.schema))
+    labels = labels.union(spark.createDataFrame([(r[0], 1, r[0] % 2) for r in rare], labels.schema))
+    model = toxicity_cnn.fit_toxicity(docs, labels, per_class=50)
+    assert set(model.cuts) == {"", "en", "zz"}
+
+
 def test_languages_on_held_out_documents(spark):
     letters = {"aa": "aeioulmnr", "bb": "bdgkptyzw", "cc": "äöüßschren"}
     rows = []
