@@ -8,6 +8,8 @@ only one tree has show where the texts differ, and the share of common blocks sa
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +35,46 @@ def block_hashes(text: Column) -> Column:
     return F.transform(F.split(text, r"(?<=\n\n)(?!\n)"), paragraphs)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def numbered(blocks: Column) -> Column:
+    """Distinct values for equal blocks: the first keeps its hash, each repeat gets a new one.
+
+    The n-th repeat of a block has the same value in every text, so that common values count
+    a block as often as both texts have it.
+    """
+
+    def number(ordered: Column) -> Column:
+        size = F.size(ordered)
+        # where a run of equal hashes begins; there is none before the first, and get gives null
+        begins = F.filter(
+            F.sequence(F.lit(0), size - 1),
+            lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)),
+        )
+
+        def repeats(starts: Column) -> Column:
+            def run(begin: Column, k: Column) -> Column:
+                length = F.coalesce(F.get(starts, k + 1), size) - begin
+                block = F.get(ordered, begin)
+                return F.when(length == 1, F.array(block)).otherwise(
+                    F.transform(
+                        F.sequence(F.lit(0), length - 1),
+                        lambda n: F.when(n == 0, block).otherwise(F.xxhash64(block, n)),
+                    )
+                )
+
+            return F.flatten(F.transform(starts, run))
+
+        return _with(begins, repeats)
+
+    return F.when(F.size(blocks) < 2, blocks).otherwise(_with(F.array_sort(blocks), number))
+
+
 def merkle_tree(hashes: Column) -> Column:
-    """``root``, the hash of each paragraph in order, and the block hashes, as one struct."""
+    """``root``, the hash of each paragraph in order, and the numbered blocks, as one struct."""
     nodes = F.transform(
         hashes,
         lambda section: F.transform(
@@ -44,7 +84,7 @@ def merkle_tree(hashes: Column) -> Column:
     return F.struct(
         _node(F.transform(nodes, _node)).alias("root"),
         F.flatten(nodes).alias("paragraphs"),
-        F.array_distinct(F.flatten(F.flatten(hashes))).alias("blocks"),
+        _with(F.flatten(F.flatten(hashes)), numbered).alias("blocks"),
     )
 
 
@@ -57,7 +97,10 @@ def with_trees(df: DataFrame, **texts: str) -> DataFrame:
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of blocks that two trees have in common, from 0 to 1; 1 for equal roots."""
+    """Share of blocks that two trees have in common, from 0 to 1; 1 for equal roots.
+
+    A block counts as often as it occurs.
+    """
     larger = F.greatest(F.size(f"{a}.blocks"), F.size(f"{b}.blocks"), F.lit(1))
     common = F.size(F.array_intersect(f"{a}.blocks", f"{b}.blocks"))
     return F.when(F.col(f"{a}.root") == F.col(f"{b}.root"), F.lit(1.0)).otherwise(common / larger)

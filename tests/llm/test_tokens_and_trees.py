@@ -97,6 +97,16 @@ def test_trees_locate_edits(spark):
     assert "Python" not in trees._jdf.queryExecution().toString()
 
 
+def test_likeness_counts_repeated_blocks(spark):
+    line = "the same line..\n"
+    varied = "".join(f"line number{i:04}\n" for i in range(25))
+    pairs = spark.createDataFrame(
+        [(line * 100, line * 75 + varied), (line * 2, line), (line * 3 + varied, varied + line)], "a string, b string"
+    )
+    rows = merkle.with_trees(pairs, ta="a", tb="b").select(merkle.likeness("ta", "tb").alias("near")).collect()
+    assert [r.near for r in rows] == [0.75, 0.5, 26 / 28]
+
+
 def test_next_text_goes_round(spark):
     docs = spark.createDataFrame([(i * 7, f"t{i}") for i in range(50)], "doc_id bigint, text string")
     got = {r.doc_id: r.next_text for r in merkle.with_next_text(docs, rows_each=6).collect()}
