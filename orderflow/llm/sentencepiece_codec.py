@@ -7,7 +7,8 @@ of their bytes.
 
 In these vocabularies a space is part of the following word, so that words can be encoded one
 by one. Each distinct word is encoded once in a while, and checked against the sentencepiece
-library in the same Arrow batch; a difference stops the job.
+library in the same Arrow batch; a difference stops the job. The library itself decodes the ids
+of every document.
 """
 
 from __future__ import annotations
@@ -144,19 +145,9 @@ class PieceCodec:
         """Ids of each text as little-endian 32-bit integers."""
         return self.codes.ids([self.chunks(text) for text in texts])
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of the ids; the space that encoding added is taken off."""
-        parts = self._byte_table()[ids]
-        return b"".join(parts.tolist()).decode("utf-8", "replace")[1:]
-
-    def _byte_table(self) -> np.ndarray:
-        if not hasattr(self, "_table"):
-            table = np.empty(len(self.pieces), dtype=object)
-            table[:] = [p.replace(SPACE, " ").encode("utf-8") for p in self.pieces]
-            for value, at in self.bytes.items():
-                table[at] = bytes([value])
-            self._table = table
-        return self._table
+    def decode(self, codes: list[list[int]]) -> list[str]:
+        """The texts that the library makes of the ids."""
+        return self.library.decode(codes, num_threads=1) if codes else []
 
 
 _codecs: dict[int, PieceCodec] = {}
@@ -187,7 +178,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 coded = codec.encode(block)
                 ids = np.frombuffer(b"".join(coded), dtype=np.int32)
                 ends = np.cumsum([0] + [len(code) // 4 for code in coded])
-                decoded = [codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:])]
+                decoded = codec.decode([ids[a:b].tolist() for a, b in zip(ends, ends[1:])])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(at, len(block)),

@@ -36,6 +36,13 @@ def test_pieces_equal_the_library(spark):
         assert (got[i * 3].ids, got[i * 3].decoded) == (ids, library.decode(ids))
 
 
+def test_ids_from_inside_a_text_decode_whole():
+    codec = sentencepiece_codec.PieceCodec(_file("piece_bpe_32k.model").read_bytes())
+    inner = codec.ids["a"]  # has no space before it that could be taken off
+    assert codec.decode([[], [inner, inner], [codec.bytes[0xE2], inner]]) == ["", "aa", "\ufffda"]
+    assert codec.decode([]) == []
+
+
 def test_wavelet_matrix_answers():
     draw = np.random.default_rng(1)
     for size, top in ((0, 1), (1, 1), (700, 3), (5000, 50_000)):
