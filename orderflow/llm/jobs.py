@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from orderflow.llm import (
     exact_dedup,
+    hard_negatives,
     language_hd,
+    lexical_search,
     merkle,
+    minhash_groups,
     packing,
     quality_svm,
     sentencepiece_codec,
@@ -83,6 +86,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_neighbours.near_duplicates(_documents(spark, data_dir), shingle=3, reach=2)
 
 
+def shared_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles, and which one stays."""
+    return minhash_groups.shingle_groups(_documents(spark, data_dir), shingle=5, percent=85)
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text they decode to."""
     model = _tokenizer_file("piece_bpe_32k.model").read_bytes()
@@ -142,3 +150,26 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each document, learned from the documents that state one."""
     docs = _documents(spark, data_dir)
     return language_hd.detect_languages(docs, language_hd.learn_languages(docs))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that look like an anchor almost as much as its positives, but have another label.
+
+    Every 50th id is an anchor. Components are scaled to whole numbers, and rows with a missing
+    or infinite component are left out. The label of every 7th id moves on by one, so that
+    mislabelled neighbours are mined as well.
+    """
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    value = F.col("embedding").cast("array<double>")
+    finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = rows.where(finite).select(
+        "vec_id", moved.alias("label"), F.transform(value, lambda x: F.floor(256 * x)).alias("vector")
+    )
+    return hard_negatives.mine_hard_negatives(whole, F.col("vec_id") % 50 == 0)
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most wording with each benchmark item."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return lexical_search.rank_documents(_documents(spark, data_dir), items, most=50)

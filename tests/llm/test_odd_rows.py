@@ -11,6 +11,7 @@ from orderflow.llm import (
     exact_dedup,
     language_hd,
     merkle,
+    minhash_groups,
     packing,
     quality_svm,
     sentencepiece_codec,
@@ -40,6 +41,7 @@ OPERATORS = {
     "language": lambda d, n, s: language_hd.detect_languages(d, language_hd.learn_languages(d)),
     "exact": lambda d, n, s: exact_dedup.exact_duplicates(d),
     "near": lambda d, n, s: simhash_neighbours.near_duplicates(d),
+    "wording": lambda d, n, s: minhash_groups.shingle_groups(d),
     "passages": lambda d, n, s: suffix_dedup.repeated_text(d),
     "sentencepiece": lambda d, n, s: sentencepiece_codec.encode_documents(
         d, _model("piece_bpe_32k.model").read_bytes()
