@@ -284,8 +284,10 @@ def shingle_groups(
     placed = wanted.join(weights, "component").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     )
+    # candidates grow with the collection, so they are never sent to every task
     members = stored(
-        texts.join(placed, F.col("doc_id").eqNullSafe(F.col("lowest")))
+        texts.hint("merge")
+        .join(placed, F.col("doc_id").eqNullSafe(F.col("lowest")))
         .select("text", "digest", "component", "blocks", "block", "node")
         .mapInPandas(
             unfold,
