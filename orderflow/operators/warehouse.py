@@ -36,6 +36,26 @@ def merge_by_key(
     return kept.unionByName(updated.select(*target.columns))
 
 
+def newest_by_key(
+    target: DataFrame, batch: DataFrame, key: str, day: str, stamp: str = "loaded_at"
+) -> DataFrame:
+    """Upsert ``batch`` into ``target``, where a row of an older ``day`` never replaces one of
+    a newer day, so the order of loads does not matter.
+
+    Of equal days the batch wins, and a target row without a day is the oldest. A key keeps the
+    earlier ``stamp`` of its target row.
+    """
+    old = target.select(key, F.col(day).alias("_old_day"), F.col(stamp).alias("_old_stamp"))
+    joined = batch.join(old, key, "left")
+    winning = joined.where(F.col("_old_day").isNull() | (F.col("_old_day") <= F.col(day)))
+    updated = winning.withColumn(stamp, F.coalesce("_old_stamp", stamp)).select(*target.columns)
+    beaten = batch.select(key, F.col(day).alias("_new_day"))
+    kept = target.join(beaten, key, "left").where(
+        F.col("_new_day").isNull() | (F.col(day) > F.col("_new_day"))
+    )
+    return kept.select(*target.columns).unionByName(updated)
+
+
 def dates_of_keys(target: DataFrame, batch: DataFrame, key: str, date_col: str) -> DataFrame:
     """Distinct dates the batch touches: its own rows' dates and the dates its keys
     held in the target before the merge (a key can change date)."""

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators.fact import build_fact, customer_attributes, product_attributes
 from orderflow.operators.feed import type_feed
 from orderflow.operators.joins import assert_unique_key, check_dimension
-from orderflow.schemas import DEFAULT_RUN_ID
+from orderflow.schemas import DEFAULT_RUN_ID, KEY_FIELDS
 from orderflow.sources.tables import read_order_feed, read_shop_customers, read_shop_products
 
 
@@ -15,6 +16,18 @@ def typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_feed(read_order_feed(spark, data_dir))
 
 
+def typed_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed feed without lines that lack a field every fact line has.
+
+    Typing hides from Spark that a missing text stays missing, so the raw fields are tested,
+    which lets the scan skip these lines.
+    """
+    raw = read_order_feed(spark, data_dir)
+    for field in [*KEY_FIELDS, "quantity", "unit_price"]:
+        raw = raw.where(F.col(field).isNotNull())
+    return type_feed(raw)
+
+
 def customer_dimension(spark: SparkSession, data_dir: str, check_unique: bool = True) -> DataFrame:
     """The customer attributes the fact uses; a snapshot with a repeated id is rejected."""
     dim = customer_attributes(read_shop_customers(spark, data_dir))
@@ -53,5 +66,5 @@ def fact_from_lines(
 
 def order_fact(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """The exact-decimal fact over the whole order feed."""
-    return fact_from_lines(spark, data_dir, typed_feed(spark, data_dir), run_id)
+    return fact_from_lines(spark, data_dir, typed_fact_lines(spark, data_dir), run_id)
 

@@ -8,8 +8,10 @@ stores and local disks alike.
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -58,6 +60,37 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file at once with its whole content; False if ``path`` exists.
+
+    Of several jobs that publish the same path, exactly one succeeds.
+    """
+    draft = f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    fs, source = _fs_and_path(spark, draft)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        if fs.getUri().getScheme() == "file":
+            # a rename on a local disk would replace the file; a link never does
+            os.link(source.toUri().getPath(), target.toUri().getPath())
+        else:
+            options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+                fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
+            )
+            context.rename(fs.makeQualified(source), fs.makeQualified(target), options)
+    except FileExistsError:
+        return False
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    finally:
+        fs.delete(source, False)
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     fs, hpath = _fs_and_path(spark, path)

@@ -306,3 +306,109 @@ def test_a_run_starts_at_its_earliest_start_on_any_date(spark):
     ]
     days = spark.createDataFrame([(day,)], "execution_date date")
     assert days_to_rerun(days, spark.createDataFrame(events, RUN_EVENT_SCHEMA)).count() == 0
+
+
+def _interleaved(monkeypatch, moment, other):
+    """Run ``other`` once, right before the first version is written or published."""
+    from orderflow.sources import snapshots
+
+    original = getattr(snapshots, moment)
+    pending = [other]
+
+    def patched(*args, **kwargs):
+        if pending:
+            pending.pop()()
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(snapshots, moment, patched)
+
+
+@pytest.mark.parametrize("moment", ["_write_data", "publish_text"])
+def test_overlapping_loads_lose_and_double_nothing(spark, scratch, monkeypatch, moment):
+    wh = ParquetWarehouse(spark, scratch)
+    first = [R.line("1", "9"), R.line("2", "9"), R.line("4", "9", date="2026-06-03")]
+    wh.upsert_fact(_batch(spark, first), _stamp(T1))
+
+    def other():
+        # moves item 1 to another day and adds item 5 while the load below is under way
+        lines = [R.line("1", "10", date="2026-06-02"), R.line("5", "1")]
+        _, dates = wh.upsert_fact(_batch(spark, lines, "other"), _stamp(T2))
+        wh.rebuild_summary(dates, "other")
+
+    _interleaved(monkeypatch, moment, other)
+    lines = [R.line("2", "10", date="2026-06-03", qty="7"), R.line("6", "1")]
+    _, dates = wh.upsert_fact(_batch(spark, lines, "own"), _stamp(T2))
+    wh.rebuild_summary(dates, "own")
+    rows = wh.fact().collect()
+    assert {r.order_item_id: (r.order_date.day, r.etl_run_id) for r in rows} == {
+        1: (2, "other"), 2: (3, "own"), 4: (3, "run-1"), 5: (1, "other"), 6: (1, "own")
+    }
+    assert len(rows) == 5
+    assert {r.summary_date.day: r.units_sold for r in wh.summary().collect()} == {1: 2, 2: 1, 3: 8}
+
+
+def test_one_of_many_writers_publishes_a_path(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from orderflow.sources.workspace import publish_text, read_text
+
+    path = os.path.join(scratch, "one.json")
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda i: publish_text(spark, path, str(i)), range(24)))
+    assert won.count(True) == 1 and read_text(spark, path) == str(won.index(True))
+    assert os.listdir(scratch).count("one.json") == 1
+
+
+def _days_feed(spark):
+    def day(date, rows):
+        return [R.line(*r, source=f"landing/orders/dt={date}/f.csv") for r in rows]
+
+    return R.typed(
+        spark,
+        day("2026-06-01", [("1", "5"), ("2", "5")])
+        + day("2026-06-02", [("1", "3", "2026-06-02"), ("3", "6", "2026-06-02"), ("4", "6")])
+        + day("2026-06-03", [("3", "9", "2026-06-03"), ("2", "1", "2026-06-03")]),
+    )
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0, 1)])
+def test_days_may_be_loaded_and_repeated_in_any_order(spark, scratch, order):
+    feed, dims = _days_feed(spark), (R.customers(spark), R.products(spark))
+    days = daily.delivered_days(feed)
+    whole = ParquetWarehouse(spark, os.path.join(scratch, "whole"))
+    expected = daily.load_days(whole, feed, *dims, days, "load")
+    wh = ParquetWarehouse(spark, os.path.join(scratch, "parts"))
+    for at in order:
+        got = daily.load_days(wh, feed, *dims, [days[at]], "load")
+    columns = [c for c in expected.columns if c != "loaded_at"]
+    assert sorted(got.select(columns).collect()) == sorted(expected.select(columns).collect())
+    summary = [c for c in whole.summary().columns if c != "etl_run_id"]
+    assert sorted(wh.summary().select(summary).collect()) == sorted(whole.summary().select(summary).collect())
+
+
+def test_a_load_that_breaks_off_shows_in_the_run_log(spark, scratch):
+    wh = ParquetWarehouse(spark, scratch)
+    broken = _days_feed(spark).withColumn("quantity", F.raise_error(F.lit("disk full")).cast("int"))
+    with pytest.raises(Exception):
+        daily.load_history(wh, broken, R.customers(spark), R.products(spark))
+    log = wh.run_log().collect()
+    assert [r.status for r in log] == ["FAILED"] * 3 and "disk full" in log[0].error_message
+    assert wh.fact() is None
+
+
+def test_superseded_data_of_this_run_is_deleted(spark, scratch):
+    from orderflow.sources import snapshots
+
+    wh = ParquetWarehouse(spark, scratch)
+    wh.upsert_fact(_batch(spark, [R.line("1", "9"), R.line("2", "9", date="2026-06-02")]), _stamp(T1))
+    wh.upsert_fact(_batch(spark, [R.line("1", "10", qty="3")], "run-2"), _stamp(T2))
+    reader = wh.fact()
+    assert wh.drop_superseded() == []
+    assert {r.order_item_id: r.quantity for r in reader.collect()} == {1: 3, 2: 1}
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(wh.fact_dir)
+    assert stored.count() == 2
+    # data of another run is only reported
+    wh.upsert_fact(_batch(spark, [R.line("1", "11")], "run-3"), _stamp(T2))
+    snapshots._own_folders.clear()
+    assert len(wh.drop_superseded()) == 1
+    assert spark.read.option("recursiveFileLookup", "true").parquet(wh.fact_dir).count() == 3
