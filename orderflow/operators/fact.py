@@ -76,12 +76,24 @@ def enrich(
     ``small_dimensions`` passes earlier broadcast size checks of (customers, products).
     """
     cust = customer_attributes(customers).withColumnRenamed("country", "customer_country")
-    prod = product_attributes(products).withColumnRenamed("category", "product_category")
     small_cust, small_prod = small_dimensions or (None, None)
     joined = left_join_dimension(
         lines, cust, "customer_id", max_broadcast_rows, hot_keys=hot_customers, small=small_cust
     )
-    joined = left_join_dimension(joined, prod, "product_id", max_broadcast_rows, small=small_prod)
+    return add_products(joined, products, run_id, max_broadcast_rows, carry, small_prod)
+
+
+def add_products(
+    lines: DataFrame,
+    products: DataFrame,
+    run_id: str = DEFAULT_RUN_ID,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    carry: Sequence[str] = (),
+    small_products: bool | None = None,
+) -> DataFrame:
+    """The fact from lines that already have customer_tier and customer_country."""
+    prod = product_attributes(products).withColumnRenamed("category", "product_category")
+    joined = left_join_dimension(lines, prod, "product_id", max_broadcast_rows, small=small_products)
     return (
         add_measures(joined)
         .withColumn("etl_run_id", F.lit(run_id))

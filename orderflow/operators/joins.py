@@ -73,7 +73,7 @@ def fits_broadcast(dim: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_R
 def left_join_dimension(
     lines: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_keys: Sequence | None = None,
     small: bool | None = None,
@@ -81,7 +81,8 @@ def left_join_dimension(
     """``lines LEFT JOIN dim USING (key)``; unmatched lines keep NULL attributes.
 
     ``small`` passes an earlier size check (see :func:`fits_broadcast`); when None the
-    dimension's rows are counted here.
+    dimension's rows are counted here. Of several key columns, ``hot_keys`` are values of
+    the first.
     """
     if small is None:
         small = fits_broadcast(dim, max_broadcast_rows)
@@ -89,8 +90,9 @@ def left_join_dimension(
         return lines.join(F.broadcast(dim), key, "left")
     if not hot_keys:
         return lines.join(dim, key, "left")
-    hot = F.col(key).isin(list(hot_keys))
+    first = F.col(key if isinstance(key, str) else key[0])
+    hot = first.isin(list(hot_keys))
     hot_dim = dim.where(hot)
     hot_part = lines.where(hot).join(F.broadcast(hot_dim), key, "left")
-    rest = lines.where(~hot | F.col(key).isNull()).join(dim.where(~hot), key, "left")
+    rest = lines.where(~hot | first.isNull()).join(dim.where(~hot), key, "left")
     return hot_part.unionByName(rest)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +11,17 @@ from orderflow.functions.money import mean_2dp, round2
 from orderflow.schemas import SUMMARY_COLUMNS
 
 
-def daily_category_sales(fact: DataFrame) -> DataFrame:
+def daily_category_sales(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (order_date, product_category, customer_country) in the fact.
 
     NULL keys form their own groups and text groups exactly as stored. order_count is
     the exact number of distinct orders (not additive across groups); units_sold is a
     long; revenue and margin are exact sums rounded to cents (all-NULL margins give
     NULL); avg_order_value is the mean revenue per line, rounded to cents. The output
-    keeps exact decimals; :func:`publish_summary` gives the published doubles.
+    keeps exact decimals; :func:`publish_summary` gives the published doubles. ``by`` names
+    further columns to group by, which come first.
     """
-    grouped = fact.groupBy("order_date", "product_category", "customer_country").agg(
+    grouped = fact.groupBy(*by, "order_date", "product_category", "customer_country").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
         F.sum("gross_revenue").alias("_revenue"),
@@ -26,6 +29,7 @@ def daily_category_sales(fact: DataFrame) -> DataFrame:
         F.count("gross_revenue").alias("_lines"),
     )
     return grouped.select(
+        *by,
         F.col("order_date").alias("summary_date"),
         "product_category",
         "customer_country",

@@ -16,15 +16,17 @@ from orderflow.functions.parsing import path_date
 from orderflow.operators.audit import days_to_rerun
 from orderflow.operators.audit import daily_run_sla as sla_report
 from orderflow.operators.audit import run_log_current as fold_run_events
-from orderflow.operators.batches import batch_latest
+from orderflow.operators.batches import batch_facts, batch_latest
 from orderflow.operators.fact import publish_fact
+from orderflow.operators.reconcile import reconcile_summary, summary_of_plain_loads
+from orderflow.operators.summary import daily_category_sales
 from orderflow.plans import daily, inputs
 from orderflow.plans.oracle import TYPED_FEED_CTE, batch_fact_ctes, fact_ctes
 from orderflow.plans.warehouse import ParquetWarehouse
 from orderflow.schemas import WAREHOUSE_FACT_COLUMNS
 from orderflow.sources import csv_feed
 from orderflow.sources.tables import read_order_feed, read_run_events
-from orderflow.sources.workspace import new_run_dir
+from orderflow.sources.workspace import ensure_checkpoint_dir, new_run_dir
 
 DEFAULT_DAY = "2026-06-15"
 DEFAULT_RUN = "run-0001"
@@ -237,6 +239,59 @@ FROM fact f JOIN firsts x USING (order_item_id)
 QUALIFY row_number() OVER (PARTITION BY f.order_item_id ORDER BY f.path_date DESC) = 1"""
 
 
+def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a summary kept by plain day loads differs from one built from the fact.
+
+    Plain loads replace only their own day's rows, so late lines of other dates pile up as
+    rows of their own, or vanish with the next load of that date.
+    """
+    customers, products, small = inputs.checked_dimensions(spark, data_dir)
+    feed = inputs.typed_feed(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    facts = batch_facts(feed, customers, products, small_dimensions=small).checkpoint()
+    return reconcile_summary(
+        summary_of_plain_loads(facts, daily.delivered_days(feed)),
+        daily_category_sales(daily.newest_rows(facts)),
+    )
+
+
+_SUMMARY_BY = """order_date AS summary_date, product_category, customer_country,
+  count(DISTINCT order_id) AS order_count, sum(quantity) AS units_sold,
+  sum(gross_revenue) AS gross_revenue, sum(gross_margin) AS gross_margin,
+  count(*) AS lines"""
+
+# The average follows from revenue and lines, so lines stand for it here.
+SUMMARY_RECONCILIATION_SQL = f"""{batch_fact_ctes()},
+days AS (SELECT DISTINCT path_date FROM typed WHERE path_date IS NOT NULL),
+by_batch AS (SELECT path_date, {_SUMMARY_BY} FROM xfact GROUP BY ALL),
+kept AS (
+  SELECT * EXCLUDE (path_date) FROM by_batch b
+  WHERE NOT EXISTS (FROM days d WHERE d.path_date = b.summary_date AND d.path_date > b.path_date)
+),
+newest AS (
+  SELECT * FROM xfact
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY path_date DESC) = 1
+),
+rebuilt AS (SELECT {_SUMMARY_BY} FROM newest GROUP BY ALL),
+sides AS (
+  SELECT *, 1 AS s, 0 AS b FROM kept UNION ALL SELECT *, 0 AS s, 1 AS b FROM rebuilt
+),
+keys AS (
+  SELECT summary_date, sum(s) AS s, sum(b) AS b,
+    count(DISTINCT (order_count, units_sold, gross_revenue, coalesce(gross_margin, -1e9),
+      round(gross_revenue / lines, 2))) AS variants,
+    sum(CASE WHEN s = 1 THEN gross_revenue ELSE -gross_revenue END) AS drift
+  FROM sides GROUP BY summary_date, product_category, customer_country
+)
+SELECT summary_date, CAST(sum(s) AS BIGINT) AS warehouse_rows, CAST(sum(b) AS BIGINT) AS rebuilt_rows,
+  count(*) FILTER (WHERE s > 1) AS duplicate_keys, count(*) FILTER (WHERE s = 0) AS missing_keys,
+  count(*) FILTER (WHERE b = 0) AS extra_keys,
+  count(*) FILTER (WHERE s = 1 AND b = 1 AND variants > 1) AS changed_keys,
+  CAST(sum(drift) AS DOUBLE) AS revenue_drift
+FROM keys GROUP BY summary_date
+HAVING duplicate_keys + missing_keys + extra_keys + changed_keys > 0"""
+
+
 def export_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines of dated files written as CSV, one dt=YYYY-MM-DD folder per day, read back."""
     typed_dates = read_order_feed(spark, data_dir).withColumn(

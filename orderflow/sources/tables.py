@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 ORDER_FEED = "order_feed"
 SHOP_CUSTOMERS = "shop_customers"
+SHOP_CUSTOMERS_HISTORY = "shop_customers_history"
 SHOP_PRODUCTS = "shop_products"
 RUN_EVENTS = "run_events"
 
@@ -31,6 +32,11 @@ def read_shop_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SHOP_CUSTOMERS)
 
 
+def read_customer_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated snapshots of the customer table: customer_id, snapshot_date, tier and country."""
+    return read_table(spark, base_dir, SHOP_CUSTOMERS_HISTORY)
+
+
 def read_shop_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SHOP_PRODUCTS)
 

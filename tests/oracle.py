@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["order_feed", "shop_customers", "shop_products", "run_events"]
+TABLES = ["order_feed", "shop_customers", "shop_customers_history", "shop_products", "run_events"]
 
 
 def duck_rows(data_dir, sql):

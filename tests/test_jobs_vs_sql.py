@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from orderflow.plans import analysis_jobs, fact_jobs, report_jobs, warehouse_jobs
+from orderflow.plans import analysis_jobs, fact_jobs, history_jobs, report_jobs, warehouse_jobs
 from tests.oracle import assert_same
 
-MODULES = [fact_jobs, report_jobs, warehouse_jobs, analysis_jobs]
+MODULES = [fact_jobs, report_jobs, warehouse_jobs, analysis_jobs, history_jobs]
 
 
 def _pairs():
