@@ -85,12 +85,12 @@ def choose_split(prints: np.ndarray, reach: int) -> tuple[np.uint64, int] | None
         counts = np.bincount(_distances(prints[:: max(1, len(prints) // 4096)], vantage), minlength=65)
         below = np.concatenate([np.cumsum(counts), np.full(2 * reach + 1, counts.sum())])
         for radius in range(64):
-            near = below[radius + reach]
+            # prints near the boundary visit the far side only
             far = below[-1] - (below[radius - reach] if radius >= reach else 0)
             inside = below[radius]
             if not 0 < inside < below[-1]:
                 continue
-            price = (near**2 + far**2) / below[-1] ** 2
+            price = (inside**2 + far**2) / below[-1] ** 2
             if best is None or price < best[0]:
                 best = (price, vantage, radius)
     return None if best is None or best[0] > 0.9 else (best[1], best[2])

@@ -128,3 +128,28 @@ def test_fingerprint_counts_every_shingle(spark):
     expected = sum(1 << b for b in range(64) if 2 * sum(h[0] >> b & 1 for h in hashes) > len(hashes))
     assert simhash_neighbours.fingerprint(text) == expected
     assert simhash_neighbours.fingerprint(" \t") == 0
+
+
+def test_near_copies_share_the_smallest_id(spark):
+    draw = random.Random(12)
+    texts = []
+    for family in range(25):
+        words = prose(700 + family, 150).split()
+        for _ in range(draw.choice([1, 2, 6])):
+            texts.append(" ".join(words))
+            words[draw.randrange(len(words))] = "changed"
+    texts += [None, "", " \n", texts[0]]
+    draw.shuffle(texts)
+    prints = np.array([simhash_neighbours.fingerprint(t or "") for t in texts], dtype=np.uint64)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    got = {r.doc_id: (r.component_id, int(r.fingerprint, 16)) for r in simhash_neighbours.near_duplicates(docs).collect()}
+    assert got == {i: (int(c), int(p)) for i, (c, p) in enumerate(zip(_components(prints, 2), prints))}
+    assert len(set(_components(prints, 2))) < len(texts) - 10
+
+
+def test_shards_split_spread_prints():
+    prints = np.random.default_rng(1).integers(0, 1 << 63, 4000, dtype=np.uint64)
+    tree = simhash_neighbours.build_tree(prints, 8, 2)
+    parts = list(simhash_neighbours.route(tree, prints, np.ones(4000, dtype=bool), 2))
+    assert len(parts) >= 4 and max(len(part) for _, part, _ in parts) < 2500
+    assert sum(int(home.sum()) for _, _, home in parts) == 4000
