@@ -76,9 +76,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of how likely each document is toxic, learned from labelled ones."""
-    docs = _documents(spark, data_dir)
-    model = toxicity_cnn.fit_toxicity(docs, _labels(spark, data_dir))
-    return toxicity_cnn.score_toxicity(docs, model)
+    return toxicity_cnn.learn_and_score_toxicity(_documents(spark, data_dir), _labels(spark, data_dir))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

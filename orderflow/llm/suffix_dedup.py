@@ -249,7 +249,7 @@ def repeated_text(
         *([F.struct(*carry).alias("others")] if carry else []),
     )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = text_partitions(spark, total, 16_000_000)
+    parts = text_partitions(spark, total, 8_000_000)
     shards = text_partitions(spark, total, 32_000_000)
     keyed = rows.select(
         "doc_id",

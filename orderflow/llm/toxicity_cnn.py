@@ -22,15 +22,14 @@ score is the share of class 1 among the sampled labels (0 without labels).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.common import held_out, ids_and_texts, labelled_sample, text_blocks
+from orderflow.llm.common import held_out, labelled_sample, stored, text_blocks
 from orderflow.llm.word_hashes import Words, hash_words
 
 BUCKETS = 1 << 15
@@ -225,7 +224,8 @@ def best_cut(values: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
 
 def language_words(docs: DataFrame, lang_col: str, per_lang: int = 500) -> dict[str, np.ndarray]:
     """Common words of every language, from about ``per_lang`` documents of each."""
-    named = docs.where(~held_out("doc_id") & F.col(lang_col).isNotNull()).select(
+    usable = ~held_out("doc_id") & F.col("doc_id").isNotNull() & F.col(lang_col).isNotNull()
+    named = docs.where(usable).select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col(lang_col).alias("lang")
     )
     sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
@@ -238,44 +238,45 @@ def language_words(docs: DataFrame, lang_col: str, per_lang: int = 500) -> dict[
     return common_words(hash_words(sample["text"].tolist()), sample["lang"].tolist())
 
 
+def judge_documents(
+    docs: DataFrame, network: Network, group_words: dict[str, np.ndarray]
+) -> DataFrame:
+    """``doc_id, lang, logit`` for each row: the language group and the network's verdict."""
+    # 4 MB, fixed by BUCKETS
+    shared = docs.sparkSession.sparkContext.broadcast((network, group_words))
+
+    @F.pandas_udf("lang string, logit double")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        groups, values = judged(*shared.value, texts.fillna("").tolist())
+        return pd.DataFrame({"lang": groups, "logit": values})
+
+    return docs.select("doc_id", judge(F.col("text")).alias("_judged")).select("doc_id", "_judged.*")
+
+
 def count_logits(
-    docs: DataFrame,
-    labels: DataFrame,
-    label_col: str,
-    network: Network,
-    group_words: dict[str, np.ndarray],
-    fitted: np.ndarray,
+    verdicts: DataFrame, labels: DataFrame, label_col: str, fitted: np.ndarray
 ) -> pd.DataFrame:
     """``lang, step, label, seen, docs``: labelled documents that are not held out, counted.
 
-    ``seen`` tells the ids in ``fitted``, which the network has learned from.
+    ``seen`` tells the ids in ``fitted``, which the network has learned from. No text is moved:
+    only verdicts meet the labels.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((network, group_words, fitted))
     usable = labels.where(~held_out("doc_id")).select(
         "doc_id", F.col(label_col).cast("int").alias("label")
     )
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        network, group_words, fitted = shared.value
-        for rows in batches:
-            groups, values = judged(network, group_words, rows["text"].tolist())
-            found = pd.DataFrame(
-                {
-                    "lang": groups,
-                    "step": np.rint(values / STEP).astype(int),
-                    "label": rows["label"],
-                    "seen": rows["doc_id"].isin(fitted),
-                }
-            )
-            yield found.groupby(list(found.columns)).size().reset_index(name="docs")
-
-    keys = ["lang", "step", "label", "seen"]
+    # bounded by the sample that the network is fitted to
+    known = verdicts.sparkSession.createDataFrame([(int(i), True) for i in fitted], "doc_id bigint, seen boolean")
     return (
-        ids_and_texts(docs)
+        verdicts.where(~held_out("doc_id"))
         .join(usable.where(F.col("label").isin(0, 1)), "doc_id")
-        .mapInPandas(count, "lang string, step bigint, label int, seen boolean, docs bigint")
-        .groupBy(*keys)
-        .agg(F.sum("docs").alias("docs"))
+        .join(F.broadcast(known), "doc_id", "left")
+        .groupBy(
+            "lang",
+            F.rint(F.col("logit") / STEP).cast("bigint").alias("step"),
+            "label",
+            F.coalesce("seen", F.lit(False)).alias("seen"),
+        )
+        .agg(F.count(F.lit(1)).alias("docs"))
         .toPandas()
     )
 
@@ -302,60 +303,95 @@ def language_cuts(counts: pd.DataFrame, names: list[str], share: float) -> dict[
     return cuts
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label_col: str = "toxic",
-    lang_col: str = "lang",
-    per_class: int = 3000,
-) -> ToxicityModel:
-    """Fit the network to at most ``per_class`` labelled, not held-out documents of each class.
-
-    The cuts come from all labelled documents that are not held out. The language column only
-    names the groups while thresholds are calibrated; scoring reads the text alone.
-    """
+def _fit_network(
+    docs: DataFrame, labels: DataFrame, label_col: str, lang_col: str, per_class: int
+) -> tuple[ToxicityModel, np.ndarray]:
+    """A model that lacks only its cuts, and the ids that the network has learned from."""
     sample = (
         labelled_sample(docs, labels, label_col, per_class)
         .toPandas()
         .sort_values(["doc_id", "label"], ignore_index=True)
     )
     classes = sample["label"].to_numpy(dtype=int)
+    fitting = np.arange(len(classes)) % 5 != 1
+    fitted = sample["doc_id"].to_numpy()[fitting]
     if min((classes == 0).sum(), (classes == 1).sum()) < 2:
-        return ToxicityModel(None, {}, {}, float(classes.mean()) if len(classes) else 0.0)
+        return ToxicityModel(None, {}, {}, float(classes.mean()) if len(classes) else 0.0), fitted
     found = hash_words(sample["text"].tolist())
     rows = word_rows(found)
     texts = [rows[:, a:b] for a, b in zip(found.offsets, found.offsets[1:])]
-    fitting = np.arange(len(classes)) % 5 != 1
     network = train_network(
         [t for t, f in zip(texts, fitting) if f], classes[fitting].astype(np.float32)
     )
-    group_words = language_words(docs, lang_col)
-    fitted = sample["doc_id"].to_numpy()[fitting]
-    counts = count_logits(docs, labels, label_col, network, group_words, fitted)
-    share = float(classes.mean())
-    return ToxicityModel(
-        network, group_words, language_cuts(counts, sorted(group_words), share), share
-    )
+    return ToxicityModel(network, language_words(docs, lang_col), {}, float(classes.mean())), fitted
 
 
-def toxicity_scores(model: ToxicityModel, texts: list[str], threshold: float) -> np.ndarray:
-    """Probability-like score of each text, at the threshold where its group's cut lies."""
+def _with_cuts(
+    model: ToxicityModel, verdicts: DataFrame, labels: DataFrame, label_col: str, fitted: np.ndarray
+) -> ToxicityModel:
+    counts = count_logits(verdicts, labels, label_col, fitted)
+    return model._replace(cuts=language_cuts(counts, sorted(model.group_words), model.share))
+
+
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "toxic",
+    lang_col: str = "lang",
+    per_class: int = 3000,
+) -> ToxicityModel:
+    """Fit the network to at most ``per_class`` labelled, not held-out documents of each class.
+
+    The cuts come from all labelled documents that are not held out. The language column only
+    names the groups while thresholds are calibrated; scoring reads the text alone.
+    """
+    model, fitted = _fit_network(docs, labels, label_col, lang_col, per_class)
     if model.network is None:
-        return np.full(len(texts), model.share)
-    level = np.log(threshold / (1 - threshold))
-    groups, values = judged(model.network, model.group_words, texts)
-    cuts = np.array([model.cuts.get(group, model.cuts[""]) for group in groups])
-    return 1 / (1 + np.exp(-np.clip(values - cuts + level, -30, 30)))
+        return model
+    usable = docs.where(~held_out("doc_id"))
+    return _with_cuts(
+        model, judge_documents(usable, model.network, model.group_words), labels, label_col, fitted
+    )
+
+
+def _scored(verdicts: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """Probability-like scores that equal the threshold where a language group's cut lies."""
+    cut = F.lit(model.cuts[""])
+    for lang, own in model.cuts.items():
+        cut = F.when(F.col("lang") == lang, own).otherwise(cut)
+    level = F.col("logit") - cut + float(np.log(threshold / (1 - threshold)))
+    level = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), level))
+    return _predicted(verdicts, 1 / (1 + F.exp(-level)), threshold)
+
+
+def _predicted(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
+    return rows.select(
+        "doc_id", held_out("doc_id").alias("held_out"), score.alias("score")
+    ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Score every document: ``doc_id, held_out, score, predicted``, one row per input row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB, fixed by BUCKETS
+    if model.network is None:
+        return _predicted(docs, F.lit(model.share), threshold)
+    return _scored(judge_documents(docs, model.network, model.group_words), model, threshold)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(toxicity_scores(shared.value, texts.fillna("").tolist(), threshold))
 
-    return docs.select(
-        "doc_id", held_out("doc_id").alias("held_out"), score(F.col("text")).alias("score")
-    ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def learn_and_score_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "toxic",
+    lang_col: str = "lang",
+    per_class: int = 3000,
+    threshold: float = 0.3,
+) -> DataFrame:
+    """:func:`fit_toxicity` and :func:`score_toxicity` on the same documents.
+
+    Each text goes through the network once: the verdicts are stored, and serve both the cuts
+    and the scores.
+    """
+    model, fitted = _fit_network(docs, labels, label_col, lang_col, per_class)
+    if model.network is None:
+        return score_toxicity(docs, model, threshold)
+    verdicts = stored(judge_documents(docs, model.network, model.group_words), "toxicity")
+    return _scored(verdicts, _with_cuts(model, verdicts, labels, label_col, fitted), threshold)

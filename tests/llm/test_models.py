@@ -47,6 +47,22 @@ def test_rare_languages_get_their_own_toxicity_cut(spark):
     assert set(model.cuts) == {"", "en", "zz"}
 
 
+def test_odd_texts_pass_through_trained_models(spark, odd_docs):
+    docs, labels = _labelled(spark, lambda text: text + " gromp blarg")  # invented insults
+    both = docs.unionByName(odd_docs.select("doc_id", "text", "lang"))
+    once = toxicity_cnn.learn_and_score_toxicity(both, labels, per_class=200)
+    model = toxicity_cnn.fit_toxicity(both, labels, per_class=200)
+    again = toxicity_cnn.score_toxicity(both, model)
+    assert model.network is not None and once.count() == 900 + odd_docs.count()
+
+    def rounded(scores):
+        return sorted((str(r.doc_id), round(r.score, 9), r.predicted) for r in scores.collect())
+
+    assert rounded(once) == rounded(again)
+    found = language_hd.detect_languages(odd_docs, language_hd.learn_languages(docs)).collect()
+    assert {r.lang_pred for r in found} == {"en", "und"} and len(found) == odd_docs.count()
+
+
 def test_languages_on_held_out_documents(spark):
     letters = {"aa": "aeioulmnr", "bb": "bdgkptyzw", "cc": "äöüßschren"}
     rows = []
