@@ -51,7 +51,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     What is left of a character that a cut goes through is dropped, and ``n_chars`` follows
     the new text. A document with nothing left stays as an empty text.
     """
-    found = suffix_dedup.repeated_text(docs, carry=docs.columns)
+    found = suffix_dedup.repeated_text(docs, carry=[c for c in docs.columns if c != "text"])
     text = F.try_validate_utf8(F.col("kept").cast("string"))
     whole = F.coalesce(text, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
     new = found.select("others.*", whole.alias("_left"))
