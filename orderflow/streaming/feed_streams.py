@@ -19,9 +19,18 @@ progress in a checkpoint folder, so a restarted query neither loses nor repeats
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryIdleEvent,
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
 
 from orderflow.operators.audit import RUN_EVENT_SCHEMA
 from orderflow.operators.cleaning import clean_lines
@@ -63,17 +72,65 @@ def read_event_stream(spark: SparkSession, path: str, files_per_trigger: int = 8
 LATENESS = "7 days"
 
 
-def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
-    """Wait for the query if asked to, and fail if it dropped rows as too late."""
-    if wait:
+class LateRows(StreamingQueryListener):
+    """Counts the rows that streams dropped as too late, over their whole life.
+
+    Register it before the streams start, and ask :meth:`count` at any time or
+    :meth:`final_count` once a stream has ended. A query's own progress reports are kept for
+    its last micro-batches only.
+    """
+
+    def __init__(self) -> None:
+        self._changed = threading.Condition()
+        self._dropped: Counter[str] = Counter()
+        self._ended: set[str] = set()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress = event.progress
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        with self._changed:
+            self._dropped[str(progress.runId)] += dropped
+
+    def onQueryIdle(self, event: QueryIdleEvent) -> None:
+        pass
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()
+
+    def count(self, query: StreamingQuery) -> int:
+        with self._changed:
+            return self._dropped[str(query.runId)]
+
+    def final_count(self, query: StreamingQuery, timeout: float = 60) -> int:
+        """The count once all reports of an ended query have arrived."""
+        with self._changed:
+            if not self._changed.wait_for(lambda: str(query.runId) in self._ended, timeout):
+                raise TimeoutError(f"no end of query {query.runId} was reported")
+            return self._dropped[str(query.runId)]
+
+
+def _run(writer: DataStreamWriter, spark: SparkSession, wait: bool, path: str | None = None) -> StreamingQuery:
+    """Start a query; wait for it if asked to, and fail if it dropped rows as too late.
+
+    Without waiting, register a :class:`LateRows` listener first to learn of dropped rows.
+    """
+    if not wait:
+        return writer.start(path)
+    late = LateRows()
+    spark.streams.addListener(late)
+    try:
+        query = writer.start(path)
         query.awaitTermination()
-        late = sum(
-            state["numRowsDroppedByWatermark"]
-            for progress in query.recentProgress
-            for state in progress["stateOperators"]
-        )
-        if late:
-            raise RuntimeError(f"{late} rows came later than the stream waits for; raise the lateness")
+        dropped = late.final_count(query)
+    finally:
+        spark.streams.removeListener(late)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came later than the stream waits for; raise the lateness")
     return query
 
 
@@ -90,15 +147,14 @@ def exact_dedupe(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
 def start_exact_dedupe(
     lines: DataFrame, sink_dir: str, checkpoint_dir: str, wait: bool = True
 ) -> StreamingQuery:
-    query = (
+    writer = (
         exact_dedupe(lines)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(sink_dir)
     )
-    return _finish(query, wait)
+    return _run(writer, lines.sparkSession, wait, sink_dir)
 
 
 # The maintained fact ------------------------------------------------------------------
@@ -182,13 +238,12 @@ def start_order_fact(
     wait: bool = True,
 ) -> StreamingQuery:
     updater = FactUpdater(customers, products, fact_dir, summary_dir)
-    query = (
+    writer = (
         lines.writeStream.foreachBatch(updater)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
-    return _finish(query, wait)
+    return _run(writer, lines.sparkSession, wait)
 
 
 # Run status ------------------------------------------------------------------------
@@ -244,15 +299,14 @@ class KeyedUpsert:
 def start_run_status(
     events: DataFrame, table_dir: str, checkpoint_dir: str, wait: bool = True
 ) -> StreamingQuery:
-    query = (
+    writer = (
         run_state(events)
         .writeStream.outputMode("update")
         .foreachBatch(KeyedUpsert(table_dir, ["run_id"]))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
-    return _finish(query, wait)
+    return _run(writer, events.sparkSession, wait)
 
 
 # Intake per hour -------------------------------------------------------------------
@@ -275,15 +329,14 @@ def intake_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
 def start_intake_monitor(
     lines: DataFrame, table_dir: str, checkpoint_dir: str, wait: bool = True
 ) -> StreamingQuery:
-    query = (
+    writer = (
         intake_counts(lines)
         .writeStream.outputMode("update")
         .foreachBatch(KeyedUpsert(table_dir, ["window_start", "source_file"]))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
-    return _finish(query, wait)
+    return _run(writer, lines.sparkSession, wait)
 
 
 def intake_per_hour(per_file: DataFrame) -> DataFrame:

@@ -118,3 +118,28 @@ def test_a_stream_that_starts_with_invalid_lines_goes_on(spark, scratch):
         fact_dir, os.path.join(scratch, "ckpt"), summary_dir=os.path.join(scratch, "summary"),
     )
     assert [r.order_item_id for r in snapshots.read_current(spark, fact_dir).collect()] == [2]
+
+
+def test_rows_dropped_as_too_late_are_never_silent(spark, scratch):
+    import pytest
+
+    hours = [dt.datetime(2026, 6, day, 1) for day in (20, 21, 22, 1, 23)]
+    glob = _land(spark, os.path.join(scratch, "landing"), [[R.line(str(i), "1", received=at)] for i, at in enumerate(hours)])
+    # the query itself remembers only its last report
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        with pytest.raises(RuntimeError, match="1 rows came later"):
+            feed_streams.start_exact_dedupe(
+                feed_streams.read_feed_stream(spark, glob, 1), os.path.join(scratch, "a"), os.path.join(scratch, "b")
+            )
+        late = feed_streams.LateRows()
+        spark.streams.addListener(late)
+        query = feed_streams.start_exact_dedupe(
+            feed_streams.read_feed_stream(spark, glob, 1), os.path.join(scratch, "c"),
+            os.path.join(scratch, "d"), wait=False,
+        )
+        query.awaitTermination()
+        assert late.final_count(query) == late.count(query) == 1
+        spark.streams.removeListener(late)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
