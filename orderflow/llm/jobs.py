@@ -46,8 +46,8 @@ def _tokenizer_file(name: str) -> Path:
 
 
 def pack_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents, as bytes with an end token, into sequences of four lengths."""
-    return packing.pack_documents(_documents(spark, data_dir), F.octet_length("text"))
+    """All documents, as bytes with an end token, in training sequences of four lengths."""
+    return packing.pack_texts(_documents(spark, data_dir))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

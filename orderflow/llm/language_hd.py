@@ -119,7 +119,7 @@ def learn_languages(
 
     parts = (
         ids_and_texts(docs)
-        .join(chosen, "doc_id")
+        .join(F.broadcast(chosen), "doc_id")  # at most per_language ids of each language
         .select("lang", "text")
         .mapInPandas(bundle, "lang string, bundle array<double>")
         .select("lang", F.posexplode("bundle").alias("place", "value"))

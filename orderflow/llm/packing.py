@@ -6,9 +6,10 @@ room, a new one is opened at the length with the least cost for each token it ca
 filled with, judged by the sizes that remain. When all pieces are placed, every sequence is
 cut down to the shortest permitted length that holds its contents.
 
-Documents are dealt to packing groups by a hash of their id; each group is packed in one task
-from sizes alone, so memory stays bounded and texts are never shuffled. More groups cost at
-most a few partly filled sequences each.
+:func:`pack_sequences` returns the sequences with their tokens, :func:`pack_documents` only the
+places of the pieces, from sizes alone. Pieces are dealt to packing groups of a bounded size,
+and each group is packed in one task. More groups cost at most a few partly filled sequences
+each.
 
 Defined results: a null or empty text still has its end token, so it takes one place; a null
 id is packed like any other; repeated rows are packed as often as they occur; an empty table
@@ -140,3 +141,77 @@ def pack_documents(
         )
 
     return pieces.groupBy("pack_group").applyInPandas(pack, PACKED_SCHEMA)
+
+
+SEQUENCE_SCHEMA = (
+    "sequence_id string, sequence_length int, n_tokens int, doc_ids array<bigint>, "
+    "piece_starts array<bigint>, tokens binary"
+)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    tokens: Column,
+    end: bytes,
+    id_col: str = "doc_id",
+    lengths: Sequence[int] = LENGTHS,
+    group_tokens: int = 16_000_000,
+) -> DataFrame:
+    """The packed sequences themselves, one row each.
+
+    ``tokens`` is a document's tokens as binary, each as wide as ``end``, the token that is
+    added after every document: single bytes for byte-level models, or the little-endian ids
+    of a tokenizer. ``tokens`` of the result holds the pieces in order, without padding;
+    ``doc_ids`` names the document of each piece and ``piece_starts`` its first token there.
+    """
+    width, longest = len(end), max(lengths)
+    ended = F.concat(F.coalesce(tokens, F.lit(b"")), F.lit(end))
+    whole = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), ended.alias("ended"))
+    size = F.octet_length("ended") / width
+    total = docs.agg(F.sum(F.octet_length(tokens) / width + 1)).first()[0] or 0
+    groups = max(1, int(total // group_tokens) + 1)
+    pieces = whole.select(
+        "doc_id",
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(0), F.floor((size - 1) / longest).cast("int")),
+                lambda n: F.substring("ended", n * longest * width + 1, F.lit(longest * width)),
+            )
+        ).alias("piece", "held"),
+    )
+    # repeated rows go to different groups too
+    salt = F.xxhash64("doc_id", "piece", F.monotonically_increasing_id())
+    dealt = pieces.withColumn("pack_group", F.pmod(salt, F.lit(groups)).cast("int"))
+
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["held"].map(len).to_numpy() // width
+        placed, position, final = pack_sizes(sizes, lengths)
+        order = np.lexsort((position, placed))
+        cuts = np.flatnonzero(np.diff(placed[order])) + 1
+        ids = [None if pd.isna(i) else int(i) for i in rows["doc_id"]]
+        starts = (rows["piece"].to_numpy(dtype=np.int64) * longest).tolist()
+        held = rows["held"].tolist()
+        sequences = [
+            (
+                f"{key[0]}-{n}",
+                int(final[n]),
+                int(sizes[part].sum()),
+                [ids[i] for i in part],
+                [starts[i] for i in part],
+                b"".join(held[i] for i in part),
+            )
+            for n, part in enumerate(np.split(order, cuts))
+        ]
+        names = ["sequence_id", "sequence_length", "n_tokens", "doc_ids", "piece_starts", "tokens"]
+        return pd.DataFrame(sequences, columns=names)
+
+    return dealt.groupBy("pack_group").applyInPandas(pack, SEQUENCE_SCHEMA)
+
+
+#: Ends a document in sequences of bytes; UTF-8 never uses it.
+END_BYTE = b"\xff"
+
+
+def pack_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """:func:`pack_sequences` for byte-level models: the tokens are the text's UTF-8 bytes."""
+    return pack_sequences(docs, F.col(text_col).cast("binary"), END_BYTE)

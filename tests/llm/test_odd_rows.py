@@ -67,6 +67,9 @@ def test_packing_takes_every_row(odd_docs, no_docs):
     expected = odd_docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
     assert got.piece_tokens.sum() == expected
     assert packing.pack_documents(no_docs, F.octet_length("text")).count() == 0
+    sequences = packing.pack_texts(odd_docs).toPandas()
+    assert sequences.n_tokens.sum() == expected
+    assert packing.pack_texts(no_docs).count() == 0
 
 
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)

@@ -88,6 +88,42 @@ def test_packing_rules(spark):
     assert got.groupby("doc_id").piece_tokens.sum().to_dict()[9999] == 50_001
 
 
+def _unpacked(sequences, width):
+    """Tokens of each document, put together from the pieces of all sequences."""
+    pieces = {}
+    for row in sequences:
+        at = 0
+        assert len(row.tokens) == row.n_tokens * width and row.n_tokens <= row.sequence_length
+        ends = [*[None] * (len(row.doc_ids) - 1), len(row.tokens)]
+        for doc, start, stop in zip(row.doc_ids, row.piece_starts, ends):
+            if stop is None:  # a piece ends with the end token or at the longest length
+                stop = at + width
+                while row.tokens[stop - width : stop] != b"\xff" * width:
+                    stop += width
+            pieces.setdefault(doc, {})[start] = row.tokens[at:stop]
+            at = stop
+    return {doc: b"".join(own[start] for start in sorted(own)) for doc, own in pieces.items()}
+
+
+def test_sequences_hold_every_text(spark):
+    texts = [prose(i, 1 + i * 7 % 900) for i in range(150)] + ["", None, "é" * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = packing.pack_texts(docs).collect()
+    assert _unpacked(got, 1) == {i: (t or "").encode() + b"\xff" for i, t in enumerate(texts)}
+    assert sum(r.n_tokens for r in got) / sum(r.sequence_length for r in got) > 0.95
+
+
+def test_sequences_hold_the_ids_of_a_tokenizer(spark):
+    model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+    docs = spark.createDataFrame([(i, prose(i, 300)) for i in range(40)], "doc_id bigint, text string")
+    coded = sentencepiece_codec.encode_documents(docs, model)
+    packed = F.udf(lambda ids: np.array(ids, "<u4").tobytes(), "binary")(F.col("ids"))
+    rows = coded.select("doc_id", packed.alias("packed"), "ids").collect()
+    table = spark.createDataFrame([(r.doc_id, r.packed) for r in rows], "doc_id bigint, packed binary")
+    got = packing.pack_sequences(table, F.col("packed"), b"\xff" * 4, lengths=(512, 2048), group_tokens=9000)
+    assert _unpacked(got.collect(), 4) == {r.doc_id: bytes(r.packed) + b"\xff" * 4 for r in rows}
+
+
 def test_trees_locate_edits(spark):
     text = "\n".join(prose(i, 12) for i in range(8)) + "\n\n" + prose(9, 12)
     edited = text.replace(prose(3, 12), prose(30, 12))
