@@ -63,7 +63,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack what is left into training sequences of several lengths."""
-    return packing.pack_documents(docs, F.octet_length("text"))
+    return packing.pack_texts(docs)
 
 
 STAGES = [

@@ -155,23 +155,29 @@ def validate_day(fact: DataFrame, day: str) -> dict:
 def orphan_keys(fact: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Fact customer and product ids with no dimension row, with their lines and revenue.
 
-    The anti-joins run against the key columns only; a matched key with NULL attributes
-    is not an orphan.
+    Lines fold to one row per id before the ids are looked up, in one pass over the fact. A
+    known id with NULL attributes is not an orphan.
     """
-
-    def orphans(key: str, ids: DataFrame, kind: str) -> DataFrame:
-        missing = fact.join(ids, key, "left_anti")
-        return missing.groupBy(key).agg(
+    keys = F.array(
+        F.struct(F.lit("customer").alias("key_type"), F.col("customer_id").alias("key_id")),
+        F.struct(F.lit("product").alias("key_type"), F.col("product_id").alias("key_id")),
+    )
+    used = (
+        fact.select(F.explode(keys).alias("_key"), "gross_revenue", "order_date")
+        .groupBy("_key.key_type", "_key.key_id")
+        .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("gross_revenue").cast("double").alias("revenue"),
             F.min("order_date").alias("first_date"),
             F.max("order_date").alias("last_date"),
-        ).select(F.lit(kind).alias("key_type"), F.col(key).alias("key_id"), "lines", "revenue",
-                 "first_date", "last_date")
-
-    return orphans("customer_id", customer_ids, "customer").unionByName(
-        orphans("product_id", product_ids, "product")
+        )
+    )
+    known = customer_ids.select(
+        F.lit("customer").alias("key_type"), F.col("customer_id").alias("key_id")
+    ).unionByName(
+        product_ids.select(F.lit("product").alias("key_type"), F.col("product_id").alias("key_id"))
     )
+    return used.join(known, ["key_type", "key_id"], "left_anti")
 
 
 def redeliveries(clean: DataFrame) -> DataFrame:
