@@ -21,7 +21,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
         both.join(least, "a")
         .where(F.col("b") > F.col("a"))
         .select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        .distinct()
     )
 
 
