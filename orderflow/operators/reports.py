@@ -374,6 +374,56 @@ def weekday_sales_profile(fact: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_bridge(fact: DataFrame) -> DataFrame:
+    """Why each category's revenue changed from one month to the next.
+
+    For products sold in both months, the volume effect is the change at the old average price
+    and the price effect the rest; products sold in one of the months only are new or dropped.
+    Months without sales of the category in the month before are left out.
+    """
+    sold = fact.groupBy(F.trunc("order_date", "month").alias("month"), "product_category", "product_id").agg(
+        F.sum("quantity").alias("_q"), F.sum("gross_revenue").alias("_r")
+    )
+    # each month's sales count once as its own and once as those before the next month
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("month").alias("month"), F.lit(True).alias("own")),
+            F.struct(F.add_months("month", 1).alias("month"), F.lit(False).alias("own")),
+        )
+    )
+    own = F.col("_side.own")
+    products = (
+        sold.select(sides.alias("_side"), "product_category", "product_id", "_q", "_r")
+        .groupBy("_side.month", "product_category", "product_id")
+        .agg(
+            F.sum(F.when(own, F.col("_q"))).cast("double").alias("q"),
+            F.sum(F.when(own, F.col("_r"))).cast("double").alias("r"),
+            F.sum(F.when(~own, F.col("_q"))).cast("double").alias("q0"),
+            F.sum(F.when(~own, F.col("_r"))).cast("double").alias("r0"),
+        )
+    )
+    r, r0 = F.coalesce("r", F.lit(0.0)), F.coalesce("r0", F.lit(0.0))
+    at_old_price = F.col("r0") * F.col("q") / F.col("q0")
+
+    def total(part: Column, name: str) -> Column:
+        return F.round(F.coalesce(F.sum(part), F.lit(0.0)), 2).alias(name)
+
+    return (
+        products.groupBy("month", "product_category")
+        .agg(
+            F.count("q").alias("_now"),
+            F.count("q0").alias("_before"),
+            total(r - r0, "revenue_change"),
+            total(at_old_price - F.col("r0"), "volume_effect"),
+            total(F.col("r") - at_old_price, "price_effect"),
+            total(F.when(F.col("q0").isNull(), r), "new_products"),
+            total(F.when(F.col("q").isNull(), -r0), "dropped_products"),
+        )
+        .where((F.col("_now") > 0) & (F.col("_before") > 0))
+        .drop("_now", "_before")
+    )
+
+
 def monthly_category_growth(fact: DataFrame) -> DataFrame:
     monthly = fact.groupBy(
         F.trunc("order_date", "month").alias("month"), "product_category"

@@ -343,6 +343,36 @@ FROM monthly a LEFT JOIN monthly b
  AND b.product_category IS NOT DISTINCT FROM a.product_category"""
 
 
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly revenue change by volume, price, new and dropped products."""
+    return reports.revenue_change_bridge(_fact(spark, data_dir))
+
+
+REVENUE_CHANGE_BRIDGE_SQL = f"""{FACT_CTES},
+sold AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, product_category, product_id,
+    sum(quantity) AS q, CAST(sum(gross_revenue) AS DOUBLE) AS r
+  FROM xfact GROUP BY 1, 2, 3
+),
+months AS (SELECT DISTINCT month, product_category FROM sold),
+compared AS (
+  SELECT m.month, m.product_category, a.q, a.r, b.q AS q0, b.r AS r0
+  FROM months m JOIN months p ON p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+    AND p.product_category IS NOT DISTINCT FROM m.product_category
+  JOIN (SELECT DISTINCT product_id, product_category FROM sold) i
+    ON i.product_category IS NOT DISTINCT FROM m.product_category
+  LEFT JOIN sold a ON a.month = m.month AND a.product_id = i.product_id
+  LEFT JOIN sold b ON b.month = p.month AND b.product_id = i.product_id
+)
+SELECT month, product_category,
+  round(sum(coalesce(r, 0) - coalesce(r0, 0)), 2) AS revenue_change,
+  round(coalesce(sum(r0 * q / q0 - r0), 0), 2) AS volume_effect,
+  round(coalesce(sum(r - r0 * q / q0), 0), 2) AS price_effect,
+  round(coalesce(sum(r) FILTER (WHERE q0 IS NULL), 0), 2) AS new_products,
+  round(coalesce(-sum(r0) FILTER (WHERE q IS NULL), 0), 2) AS dropped_products
+FROM compared GROUP BY month, product_category"""
+
+
 def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with a running total and a trailing seven-day mean."""
     return reports.daily_revenue_running_total(_fact(spark, data_dir))

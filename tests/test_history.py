@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderflow.operators import customer_history, reconcile
 from orderflow.operators.batches import batch_facts
 from orderflow.operators.cleaning import clean_lines
+from orderflow.operators.fact import build_fact
+from orderflow.operators.reports import revenue_change_bridge
 from orderflow.operators.restatement import month_close_changes
 from orderflow.operators.summary import daily_category_sales
 from orderflow.plans import daily, history_jobs
@@ -75,6 +77,21 @@ def test_months_move_after_their_books_closed(spark):
     }
 
 
+def test_revenue_changes_add_up_from_their_parts(spark):
+    lines = [
+        R.line("1", "1", date="2026-05-10", qty="2", price="100"),  # product 10: 2 at 100
+        R.line("2", "1", date="2026-06-10", qty="3", price="110"),  # then 3 at 110
+        R.line("3", "1", date="2026-05-10", product="11", price="40"),  # dropped
+        R.line("4", "1", date="2026-06-10", product="12", price="70"),  # new
+        R.line("5", "1", date="2026-06-10", product="20", price="9"),  # no month before
+        R.line("6", "1", date="2026-08-10", price="5"),  # nor here
+    ]
+    products = R.products(spark, [(i, "books", Decimal("5.00")) for i in (10, 11, 12)] + [(20, None, None)])
+    fact = build_fact(R.typed(spark, lines), R.customers(spark), products)
+    got = [tuple(r) for r in revenue_change_bridge(fact).collect()]
+    assert got == [(dt.date(2026, 6, 1), "books", 160.0, 100.0, 30.0, 70.0, -40.0)]
+
+
 def _days(spark):
     def day(date, rows):
         return [R.line(*row, source=f"landing/dt={date}/f.csv") for row in rows]
