@@ -20,6 +20,26 @@ RUN_EVENT_SCHEMA = (
     "status string, rows_extracted bigint, rows_loaded bigint, error_message string"
 )
 
+#: Error text of the run that took a day's load back out of the warehouse.
+WITHDRAWN = "load withdrawn"
+
+
+def loaded_days(events: DataFrame) -> DataFrame:
+    """Each day whose batch is in the warehouse: ``execution_date`` and the last loading ``run_id``.
+
+    A run that loaded its rows counts even if the day then failed its checks. A day that was
+    withdrawn counts again once it is loaded again.
+    """
+    withdrawn = F.col("error_message").eqNullSafe(WITHDRAWN)
+    changes = events.where((F.col("event") == "end") & (F.col("rows_loaded").isNotNull() | withdrawn))
+    last = F.max(F.struct("event_at", withdrawn.alias("withdrawn"), "run_id"))
+    return (
+        changes.groupBy("execution_date")
+        .agg(last.alias("last"))
+        .where(~F.col("last.withdrawn"))
+        .select("execution_date", "last.run_id")
+    )
+
 
 def run_log_current(events: DataFrame) -> DataFrame:
     """One current row per run that has a start event."""

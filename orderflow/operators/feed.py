@@ -57,3 +57,14 @@ def file_dates(raw: DataFrame) -> DataFrame:
         "source_file",
         parsing.path_date("source_file").alias("path_date"),
     ).withColumn("valid", F.col("path_date").isNotNull())
+
+
+def usual_order_dates(typed: DataFrame) -> DataFrame:
+    """For each file the ``order_date`` that most of its lines carry, of equals the latest.
+
+    Repeated and otherwise invalid lines count too. Files without any valid date are left out.
+    """
+    counts = typed.where(F.col("order_date").isNotNull()).groupBy("source_file", "order_date").count()
+    return counts.groupBy("source_file").agg(
+        F.max_by("order_date", F.struct("count", "order_date")).alias("file_date")
+    )

@@ -32,6 +32,7 @@ DEFAULT_DAY = "2026-06-15"
 DEFAULT_RUN = "run-0001"
 # Clock of the single-day example runs, so their load stamps repeat run after run.
 EXAMPLE_LOAD_TIME = dt.datetime(2026, 6, 16, 2, tzinfo=dt.timezone.utc)
+CONCURRENT_LOAD_TIME = dt.datetime(2026, 7, 2, tzinfo=dt.timezone.utc)
 
 
 def run_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,6 +240,27 @@ FROM fact f JOIN firsts x USING (order_item_id)
 QUALIFY row_number() OVER (PARTITION BY f.order_item_id ORDER BY f.path_date DESC) = 1"""
 
 
+def concurrent_day_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered day loaded into an empty warehouse by loads that run at the same time.
+
+    Each day has its own run, ``run-YYYY-MM-DD``. All items carry the same load time, because
+    the order in which overlapping loads finish is left to chance.
+    """
+    warehouse = ParquetWarehouse(spark, f"{new_run_dir(spark, 'concurrent-loads')}/warehouse")
+    customers, products, small = inputs.checked_dimensions(spark, data_dir)
+    feed = inputs.typed_feed(spark, data_dir)
+    fact = daily.load_days_side_by_side(
+        warehouse, feed, customers, products, daily.delivered_days(feed), "run",
+        load_time=CONCURRENT_LOAD_TIME, small_dimensions=small, day_format="yyyy-MM-dd",
+    )
+    return publish_fact(fact, extra=["loaded_at"]).select(*WAREHOUSE_FACT_COLUMNS)
+
+
+CONCURRENT_DAY_LOADS_SQL = f"""{batch_fact_ctes("'run-' || path_date")}
+SELECT * EXCLUDE (path_date), TIMESTAMP '{CONCURRENT_LOAD_TIME:%Y-%m-%d}' AS loaded_at FROM fact
+QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY path_date DESC) = 1"""
+
+
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates on which a summary kept by plain day loads differs from one built from the fact.
 
