@@ -13,7 +13,8 @@ fingerprints:
    small leaves. A shard returns only as many links as connect what belongs together, not all
    pairs, so a large group of near copies stays small.
 
-The links are then joined into components on the cluster.
+The links are then joined into components: first those of a shard where they lie, then over
+all shards.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.common import ids_and_texts, stored
-from orderflow.operators.components import connected_components
+from orderflow.llm.star_components import fold_links, star_components
 
 SEED = 42
 LEAF = 1024
@@ -217,14 +218,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 2) -> DataFr
     distinct = stored(
         printed.groupBy("print").agg(F.min("doc_id").alias("lowest")), "simhash-distinct"
     )
-    joined = connected_components(links(distinct, "print", reach), "a", "b")
-    named = joined.join(distinct, F.col("node") == F.col("print"))
-    lowest = named.groupBy("component_id").agg(F.min("lowest").alias("component"))
+    near = fold_links(links(distinct, "print", reach))
+    joined = star_components(near).withColumnRenamed("node", "print")
+    named = joined.join(distinct, "print")
+    lowest = named.groupBy("component").agg(F.min("lowest").alias("first"))
     members = distinct.join(
-        joined.join(lowest, "component_id").select(F.col("node").alias("print"), "component"),
-        "print",
-        "left",
-    ).select("print", F.coalesce("component", "lowest").alias("component_id"))
+        joined.join(lowest, "component").select("print", "first"), "print", "left"
+    ).select("print", F.coalesce("first", "lowest").alias("component_id"))
     return printed.join(members, "print", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

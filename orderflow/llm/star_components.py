@@ -8,12 +8,47 @@ smallest node. Long chains need about as many rounds as the logarithm of their l
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.common import stored
 
 
+def stars(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Every member of a connected group, but the lowest, paired with the lowest."""
+    above: dict[int, int] = {}
+
+    def lowest(member: int) -> int:
+        while above.setdefault(member, member) != member:
+            above[member] = above[above[member]]
+            member = above[member]
+        return member
+
+    for a, b in links:
+        low, high = sorted((lowest(a), lowest(b)))
+        above[high] = low
+    return [(member, lowest(member)) for member in above if lowest(member) != member]
+
+
+def fold_links(edges: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect the same nodes, with chains shortened in each batch.
+
+    Where linked nodes mostly lie together, such as in the shard that found them, this leaves
+    few steps to ``star_components``. Nodes are whole numbers and not null; a node linked only
+    to itself is left out.
+    """
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = zip(batch["a"].tolist(), batch["b"].tolist())
+            yield pd.DataFrame(stars(pairs), columns=["a", "b"], dtype="int64")
+
+    return edges.mapInPandas(fold, "a bigint, b bigint")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least"))

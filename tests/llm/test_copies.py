@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from orderflow.llm import exact_dedup, simhash_neighbours, suffix_dedup
+from orderflow.llm.star_components import fold_links, star_components
 from tests.llm.conftest import prose
 
 
@@ -153,3 +154,18 @@ def test_shards_split_spread_prints():
     parts = list(simhash_neighbours.route(tree, prints, np.ones(4000, dtype=bool), 2))
     assert len(parts) >= 4 and max(len(part) for _, part, _ in parts) < 2500
     assert sum(int(home.sum()) for _, _, home in parts) == 4000
+
+
+def test_folded_links_connect_the_same_nodes(spark):
+    draw = random.Random(5)
+    chain = [(i + 1, i) for i in range(-40, 40)]
+    loose = [(draw.randrange(100, 400), draw.randrange(100, 400)) for _ in range(150)]
+    rows = chain + loose + [(7, 7), (900, 900), (3, 2)]
+    draw.shuffle(rows)
+    edges = spark.createDataFrame(rows, "a bigint, b bigint").repartition(4)
+    linked = {n for a, b in rows if a != b for n in (a, b)}
+    whole = {r.node: r.component for r in star_components(edges).collect() if r.node in linked}
+    folded = {r.node: r.component for r in star_components(fold_links(edges)).collect()}
+    assert folded == whole
+    assert {folded[n] for n in range(-40, 41)} == {-40}
+    assert fold_links(edges.where("a is null")).count() == 0
