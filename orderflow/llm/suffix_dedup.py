@@ -37,8 +37,8 @@ from orderflow.llm.word_hashes import mixed
 
 GRAM = 32
 #: Bytes of text whose suffixes are sorted together.
-PORTION = 2_000_000
-_PIECE = 1 << 20
+PORTION = 500_000
+_PIECE = 1 << 18
 _PRIME = np.uint64(0x100000001B3)
 RESULT_SCHEMA = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
