@@ -218,7 +218,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 2) -> DataFr
     distinct = stored(
         printed.groupBy("print").agg(F.min("doc_id").alias("lowest")), "simhash-distinct"
     )
-    near = fold_links(links(distinct, "print", reach))
+    near = stored(fold_links(links(distinct, "print", reach)), "simhash-links")
     joined = star_components(near).withColumnRenamed("node", "print")
     named = joined.join(distinct, "print")
     lowest = named.groupBy("component").agg(F.min("lowest").alias("first"))
