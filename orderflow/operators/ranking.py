@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderflow.sources.workspace import ensure_checkpoint_dir
@@ -49,6 +49,17 @@ def global_positions(
     return positioned, running
 
 
+def bucket_starts(df: DataFrame, order: Sequence[Column], buckets: int) -> list[Row]:
+    """First row of each of ``buckets`` near-equal parts of ``df``, except the first part.
+
+    ``order`` is a total order. At most ``buckets - 1`` rows reach the driver, in order.
+    """
+    positioned, total = global_positions(df, order, name="_at")
+    small, larger = divmod(total, buckets)
+    starts = [part * small + min(part, larger) for part in range(1, buckets)]
+    return positioned.where(F.col("_at").isin(starts)).orderBy("_at").drop("_at").collect()
+
+
 def global_running_sum(
     df: DataFrame,
     order: Sequence[Column],
@@ -89,16 +100,3 @@ def global_running_sum(
         .drop("_range", "_offset")
     )
     return summed, running
-
-
-def equal_buckets(position: Column, total: int, buckets: int) -> Column:
-    """0-based bucket of a 0-based position when ``total`` rows are split into
-    ``buckets`` parts whose sizes differ by at most one, larger parts first."""
-    small = total // buckets
-    large_parts = total % buckets
-    large_rows = large_parts * (small + 1)
-    in_large = F.floor(position / F.lit(small + 1))
-    if small == 0:
-        return in_large.cast("int")
-    in_small = F.lit(large_parts) + F.floor((position - F.lit(large_rows)) / F.lit(small))
-    return F.when(position < large_rows, in_large).otherwise(in_small).cast("int")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.money import cents_ratio_2dp, mean_2dp, round2, to_cents
 from orderflow.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension
-from orderflow.operators.ranking import equal_buckets, global_positions
+from orderflow.operators.ranking import bucket_starts
+from orderflow.sources.workspace import ensure_checkpoint_dir
 
 
 def money(c: Column, name: str) -> Column:
@@ -92,37 +93,42 @@ def repeat_purchase_intervals(fact: DataFrame) -> DataFrame:
 def rfm_scores(fact: DataFrame, as_of: str = "2026-06-30") -> DataFrame:
     """Recency, frequency and monetary quintile scores (5 best) per customer.
 
-    Each score orders all customers and cuts the list into five near-equal buckets;
-    positions come from :func:`global_positions`, not a single-task window.
+    Each score orders all customers and cuts the list into five near-equal buckets. Only the
+    first customer of each bucket is looked up in an order over all tasks; one pass then
+    compares every customer with those.
     """
-    base = fact.groupBy("customer_id").agg(
-        F.datediff(F.lit(as_of).cast("date"), F.max("order_date")).cast("int").alias(
-            "recency_days"
-        ),
-        F.count_distinct("order_id").alias("frequency"),
-        round2(F.sum("gross_revenue")).alias("_monetary"),
-    )
-    cid = F.col("customer_id").asc()
-    scored = base
-    for score, order in (
-        ("r", [F.col("recency_days").asc(), cid]),
-        ("f", [F.col("frequency").desc(), cid]),
-        ("m", [F.col("_monetary").desc(), cid]),
-    ):
-        scored, total = global_positions(scored, order, name=f"_{score}_pos")
-        scored = scored.withColumn(
-            score, (F.lit(5) - equal_buckets(F.col(f"_{score}_pos"), total, 5)).cast("int")
+    ensure_checkpoint_dir(fact.sparkSession)
+    base = (
+        fact.groupBy("customer_id")
+        .agg(
+            F.datediff(F.lit(as_of).cast("date"), F.max("order_date")).cast("int").alias(
+                "recency_days"
+            ),
+            F.count_distinct("order_id").alias("frequency"),
+            round2(F.sum("gross_revenue")).alias("_monetary"),
         )
-    return scored.select(
+        .checkpoint()
+    )
+
+    def score(value: Column) -> Column:
+        keyed = base.select(value.alias("value"), "customer_id")
+        kinds = [field.dataType for field in keyed.schema]
+        passed = F.lit(0)
+        for start in bucket_starts(keyed, [F.col("value"), F.col("customer_id")], 5):
+            first, customer = (F.lit(v).cast(kind) for v, kind in zip(start, kinds))
+            later = (value > first) | ((value == first) & (F.col("customer_id") >= customer))
+            passed = passed + later.cast("int")
+        return (F.lit(5) - passed).cast("int")
+
+    return base.select(
         "customer_id",
         "recency_days",
         "frequency",
         F.col("_monetary").cast("double").alias("monetary"),
-        "r",
-        "f",
-        "m",
-        (F.col("r") * 100 + F.col("f") * 10 + F.col("m")).cast("int").alias("rfm"),
-    )
+        score(F.col("recency_days")).alias("r"),
+        score(-F.col("frequency")).alias("f"),
+        score(-F.col("_monetary")).alias("m"),
+    ).withColumn("rfm", (F.col("r") * 100 + F.col("f") * 10 + F.col("m")).cast("int"))
 
 
 def inactive_customers_ordering(fact: DataFrame, customers: DataFrame) -> DataFrame:

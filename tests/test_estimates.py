@@ -8,10 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators.components import connected_components
 from orderflow.operators import baskets, models, reports, sketches, synth
 from orderflow.operators.components import connected_components
-from orderflow.operators.ranking import global_positions
+from orderflow.operators.ranking import bucket_starts, global_positions
 from orderflow.plans import analysis_jobs, inputs, synth_jobs
 from orderflow.sources.tables import read_order_feed, read_shop_customers, read_shop_products
 
@@ -262,3 +261,10 @@ def test_components_follow_long_chains_and_cycles(spark):
     assert {got[1000 + i] for i in range(30)} == {(1000, 30)}
     assert got[5000] == (5000, 1)
     assert len(got) == 181
+
+
+@pytest.mark.parametrize("total,expected", [(0, []), (3, [1, 2]), (5, [1, 2, 3, 4]), (12, [3, 6, 8, 10])])
+def test_bucket_starts_split_evenly(spark, total, expected):
+    rows = spark.range(total).select((F.lit(total) - F.col("id")).alias("down"), "id")
+    starts = bucket_starts(rows, [F.col("down").desc()], 5)
+    assert [r.id for r in starts] == expected
