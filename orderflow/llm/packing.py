@@ -170,14 +170,14 @@ def pack_sequences(
     size = F.octet_length("ended") / width
     total = docs.agg(F.sum(F.octet_length(tokens) / width + 1)).first()[0] or 0
     groups = max(1, int(total // group_tokens) + 1)
-    pieces = whole.select(
+    numbered = whole.select(
+        "doc_id", "ended", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / longest).cast("int"))).alias("piece")
+    )
+    # cut row by row: a function over an array would copy the whole text again for every piece
+    pieces = numbered.select(
         "doc_id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.floor((size - 1) / longest).cast("int")),
-                lambda n: F.substring("ended", n * longest * width + 1, F.lit(longest * width)),
-            )
-        ).alias("piece", "held"),
+        "piece",
+        F.substring("ended", F.col("piece") * longest * width + 1, F.lit(longest * width)).alias("held"),
     )
     # repeated rows go to different groups too
     salt = F.xxhash64("doc_id", "piece", F.monotonically_increasing_id())

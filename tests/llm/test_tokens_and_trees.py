@@ -1,6 +1,7 @@
 """Round trips of token codecs, packing rules and Merkle trees."""
 
 import os
+import time
 import zlib
 from pathlib import Path
 
@@ -154,3 +155,18 @@ def test_next_text_goes_round(spark):
     docs = spark.createDataFrame([(i * 7, f"t{i}") for i in range(50)], "doc_id bigint, text string")
     got = {r.doc_id: r.next_text for r in merkle.with_next_text(docs, rows_each=6).collect()}
     assert got == {i * 7: f"t{(i + 1) % 50}" for i in range(50)}
+
+
+def test_packing_time_grows_with_the_length_of_a_text(spark, scratch):
+    def seconds(texts, length):
+        # made up for this test: nothing but repeated words
+        text = F.repeat(F.lit("made up "), length // 8)
+        path = f"{scratch}/{texts}"
+        spark.range(texts).select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(path)
+        start = time.monotonic()
+        packed = packing.pack_texts(spark.read.parquet(path)).agg(F.sum("n_tokens")).first()[0]
+        assert packed == texts * (length + 1)
+        return time.monotonic() - start
+
+    seconds(2, 8000)
+    assert seconds(1, 64_000_000) < 5 + 2 * seconds(64, 1_000_000)
