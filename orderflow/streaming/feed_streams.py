@@ -19,6 +19,7 @@ progress in a checkpoint folder, so a restarted query neither loses nor repeats
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections import Counter
 
@@ -43,6 +44,7 @@ from orderflow.operators.summary import daily_category_sales
 from orderflow.operators.warehouse import replace_dates, rows_on_dates
 from orderflow.schemas import FILE_COLUMNS, ORDER_LINE_COLUMNS, RAW_FEED_COLUMNS, RUN_LOG_COLUMNS
 from orderflow.sources import snapshots
+from orderflow.sources.workspace import stored_for_now
 
 RAW_FEED_SCHEMA = ", ".join(
     [f"{c} string" for c in RAW_FEED_COLUMNS] + ["source_file string", "received_at timestamp"]
@@ -186,23 +188,48 @@ class FactUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        candidates = dedupe_latest(clean_lines(type_feed(batch))).select(*ORDER_LINE_COLUMNS)
+        lines = dedupe_latest(clean_lines(type_feed(batch))).select(*ORDER_LINE_COLUMNS)
         previous = snapshots.read_version_at_most(spark, self.fact_dir, batch_id)
-        best, touched = candidates, candidates.select("order_date")
+        with stored_for_now(lines, "new-lines") as candidates:
+            if previous is None:
+                dates = self._merge(batch_id, candidates)
+            else:
+                # only the keys of the whole fact are matched; items delivered again are few
+                known = previous.select("order_item_id", "order_date").join(
+                    candidates.select("order_item_id"), "order_item_id", "left_semi"
+                )
+                with stored_for_now(known, "known-items") as known:
+                    dates = self._merge(batch_id, candidates, previous, known)
+        if self.summary_dir is not None:
+            self._update_summary(spark, batch_id, dates)
+
+    def _merge(
+        self,
+        batch_id: int,
+        best: DataFrame,
+        previous: DataFrame | None = None,
+        known: DataFrame | None = None,
+    ) -> list[dt.date]:
+        """Write the fact with the new lines ``best``; the dates that were rewritten.
+
+        ``known`` holds the items of ``previous`` that are delivered again, with their dates.
+        """
+        touched = best.select("order_date")
         if previous is not None:
-            old = previous.join(candidates.select("order_item_id"), "order_item_id", "left_semi")
-            best = dedupe_latest(old.select(*ORDER_LINE_COLUMNS).unionByName(candidates))
-            touched = best.select("order_date").unionByName(old.select("order_date"))
-        merged = enrich(
-            best, self.customers, self.products, self.run_id, small_dimensions=self.small
-        )
+            touched = touched.unionByName(known.select("order_date"))
         # The dates a micro-batch touches are few (bounded by the calendar); collect them
         # before the write, which rewrites those dates only.
         dates = [r["order_date"] for r in touched.distinct().collect()]
         if previous is not None:
-            kept = rows_on_dates(previous, "order_date", dates).join(
-                best.select("order_item_id"), "order_item_id", "left_anti"
-            )
+            items = known.select("order_item_id")
+            before = rows_on_dates(previous, "order_date", dates)
+            old = before.join(items, "order_item_id", "left_semi").select(*ORDER_LINE_COLUMNS)
+            best = dedupe_latest(old.unionByName(best))
+        merged = enrich(
+            best, self.customers, self.products, self.run_id, small_dimensions=self.small
+        )
+        if previous is not None:
+            kept = before.join(items, "order_item_id", "left_anti")
             merged = kept.unionByName(merged.select(*previous.columns))
         snapshots.write_version(
             merged,
@@ -211,8 +238,7 @@ class FactUpdater:
             partition_by=["order_date"],
             replaced=None if previous is None else dates,
         )
-        if self.summary_dir is not None:
-            self._update_summary(spark, batch_id, dates)
+        return dates
 
     def _update_summary(self, spark, batch_id, dates) -> None:
         touched = spark.createDataFrame([(d,) for d in dates], "summary_date date")

@@ -143,3 +143,22 @@ def test_rows_dropped_as_too_late_are_never_silent(spark, scratch):
         spark.streams.removeListener(late)
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_a_batch_types_its_lines_once(spark, scratch, monkeypatch):
+    plans = []
+    original = snapshots.write_version
+
+    def seen(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return original(df, *args, **options)
+
+    monkeypatch.setattr(snapshots, "write_version", seen)
+    update = feed_streams.FactUpdater(R.customers(spark), R.products(spark), scratch)
+    for batch, item in enumerate("12"):
+        update(R.feed(spark, [R.line(item, "1"), R.line("3", item)]), batch)
+    assert sorted((r.order_item_id, r.order_id) for r in snapshots.read_current(spark, scratch).collect()) == [
+        (1, 1), (2, 1), (3, 2)
+    ]
+    # the lines come typed from files, not from their text again
+    assert len(plans) == 2 and not any("source_file" in plan or "RLIKE" in plan for plan in plans)
