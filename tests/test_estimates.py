@@ -268,3 +268,35 @@ def test_bucket_starts_split_evenly(spark, total, expected):
     rows = spark.range(total).select((F.lit(total) - F.col("id")).alias("down"), "id")
     starts = bucket_starts(rows, [F.col("down").desc()], 5)
     assert [r.id for r in starts] == expected
+
+
+@pytest.mark.parametrize("job", ["predict_customer_active"])
+def test_a_model_builds_the_fact_once(spark, job):
+    """Made-up customers, of whom those with an even id buy more and are active."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("decimal(18,2)")
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    ids = spark.range(1, 61).withColumnRenamed("id", "customer_id")
+    lines = ids.select(
+        "customer_id",
+        F.col("customer_id").alias("order_id"),
+        F.date_add(F.lit("2026-06-01").cast("date"), F.col("customer_id").cast("int") % 20).alias("order_date"),
+        (F.col("customer_id") % 2 * -900 + 1000 + F.col("customer_id")).cast("decimal(18,2)").alias("_amount"),
+    )
+    fact = lines.withColumn("gross_revenue", counted("_amount"))
+    if job == "customer_segments":
+        got = models.customer_segments(fact)
+        expected = 60
+    else:
+        shop = ids.select(
+            "customer_id", F.lit("2026-01-01").cast("date").alias("signup_date"),
+            F.lit("gold").alias("customer_tier"), (F.col("customer_id") % 2 == 0).alias("is_active"),
+        )
+        got = models.predict_customer_active(fact, shop, F.col("customer_id") % 5 == 0)
+        expected = 12
+    assert len(got.collect()) == expected
+    assert read.value == 60
