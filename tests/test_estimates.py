@@ -270,7 +270,7 @@ def test_bucket_starts_split_evenly(spark, total, expected):
     assert [r.id for r in starts] == expected
 
 
-@pytest.mark.parametrize("job", ["predict_customer_active"])
+@pytest.mark.parametrize("job", ["customer_segments", "predict_customer_active"])
 def test_a_model_builds_the_fact_once(spark, job):
     """Made-up customers, of whom those with an even id buy more and are active."""
     read = spark.sparkContext.accumulator(0)
