@@ -6,10 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.functions.parsing import parse_int, parse_iso_date, parse_long
+from orderflow.functions.parsing import parse_int, parse_iso_date, parse_long, path_date
 from orderflow.operators.models import forecast_daily_units
-from orderflow.operators.reports import tier_revenue_share
-from orderflow.sources.csv_feed import read_feed_csv, set_aside_undated
+from orderflow.operators.reports import category_country_rollup, tier_revenue_share
+from orderflow.sources.csv_feed import read_feed_csv, set_aside_undated, write_feed_csv
 from tests import rows as R
 
 
@@ -56,3 +56,9 @@ def test_a_category_first_sold_in_the_forecast_week_is_listed(spark):
     ).withColumn("order_date", F.to_date("order_date"))
     got = forecast_daily_units(fact).where("product_category = 'games'").collect()
     assert [r.forecast_units for r in got] == [0] * 7
+
+
+def test_a_path_is_searched_once_for_its_date(spark):
+    dated = R.feed(spark, [R.line("1", "1")]).select(path_date("source_file").alias("day"))
+    assert dated.first().day == dt.date(2026, 6, 1)
+    assert dated._jdf.queryExecution().analyzed().toString().count("regexp_extract") == 1
