@@ -321,11 +321,25 @@ def revenue_by_channel_day(fact: DataFrame) -> DataFrame:
 
 
 def category_country_rollup(fact: DataFrame) -> DataFrame:
-    """Rollup: (category, country), (category) and () with a level column 2, 1, 0."""
-    rolled = fact.rollup("product_category", "customer_country").agg(
+    """Rollup: (category, country), (category) and () with a level column 2, 1, 0.
+
+    An order counts on its first line in each group. Its lines are sorted next to each other to
+    mark these, so no task holds the distinct orders of a group.
+    """
+    category, country = F.col("product_category"), F.col("customer_country")
+    in_order = Window.partitionBy("order_id").orderBy(category, country)
+    first = F.row_number().over(in_order) == 1
+    new_category = first | ~category.eqNullSafe(F.lag(category).over(in_order))
+    new_country = new_category | ~country.eqNullSafe(F.lag(country).over(in_order))
+    marks = {"_in_all": first, "_in_category": new_category, "_in_country": new_country}
+    is_order = F.col("order_id").isNotNull()
+    lines = fact.select("order_id", category, country, "quantity", "gross_revenue").withColumns(
+        {name: (is_order & mark).cast("int") for name, mark in marks.items()}
+    )
+    rolled = lines.rollup("product_category", "customer_country").agg(
         F.sum("quantity").cast("bigint").alias("units_sold"),
         money(F.sum("gross_revenue"), "gross_revenue"),
-        F.count_distinct("order_id").alias("orders"),
+        *[F.sum(name).alias(name) for name in marks],
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
@@ -335,7 +349,10 @@ def category_country_rollup(fact: DataFrame) -> DataFrame:
         "customer_country",
         "units_sold",
         "gross_revenue",
-        "orders",
+        F.when(level == 2, F.col("_in_country"))
+        .when(level == 1, F.col("_in_category"))
+        .otherwise(F.col("_in_all"))
+        .alias("orders"),
     )
 
 

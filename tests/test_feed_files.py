@@ -62,3 +62,20 @@ def test_a_path_is_searched_once_for_its_date(spark):
     dated = R.feed(spark, [R.line("1", "1")]).select(path_date("source_file").alias("day"))
     assert dated.first().day == dt.date(2026, 6, 1)
     assert dated._jdf.queryExecution().analyzed().toString().count("regexp_extract") == 1
+
+
+def test_rollup_counts_an_order_once_in_each_group(spark):
+    fact = spark.createDataFrame(
+        [(1, "books", "US"), (1, "books", "UK"), (1, "books", "US"), (1, None, "US"), (2, "books", None), (None, "books", "US")],
+        "order_id int, product_category string, customer_country string",
+    ).withColumns({"quantity": F.lit(1), "gross_revenue": F.lit("2.50").cast("decimal(18,2)")})
+    rolled = category_country_rollup(fact)
+    got = {tuple(r)[:3]: (r.units_sold, r.gross_revenue, r.orders) for r in rolled.collect()}
+    assert got == {
+        (2, "books", "US"): (3, 7.5, 1), (2, "books", "UK"): (1, 2.5, 1), (2, None, "US"): (1, 2.5, 1),
+        (2, "books", None): (1, 2.5, 1), (1, "books", None): (5, 12.5, 2), (1, None, None): (1, 2.5, 1),
+        (0, None, None): (6, 15.0, 2),
+    }
+    # no aggregate keeps the order ids of a group
+    plan = rolled._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Aggregate" in step and "order_id" in step]
