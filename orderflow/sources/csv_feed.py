@@ -69,11 +69,14 @@ def set_aside_undated(lines: DataFrame, path: str) -> DataFrame:
 def write_feed_csv(lines: DataFrame, root: str, date_col: str = "dt") -> None:
     """Write feed lines as headered CSV under ``root/dt=YYYY-MM-DD/``, one folder per day.
 
-    Only the days present in ``lines`` are replaced; other days' folders stay.
+    Only the days present in ``lines`` are replaced; other days' folders stay. The lines of a
+    day are brought together first: each task then sorts a bounded share of them by day, and
+    a day has few files.
     """
     out = lines.select(*RAW_FEED_COLUMNS, F.col(date_col).cast("date").alias("dt"))
     (
-        out.write.options(**_CSV_OPTIONS)
+        out.hint("rebalance", "dt")
+        .write.options(**_CSV_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy("dt")

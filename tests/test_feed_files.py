@@ -79,3 +79,10 @@ def test_rollup_counts_an_order_once_in_each_group(spark):
     # no aggregate keeps the order ids of a group
     plan = rolled._jdf.queryExecution().optimizedPlan().toString()
     assert not [step for step in plan.splitlines() if "Aggregate" in step and "order_id" in step]
+
+
+def test_an_exported_day_has_few_files(spark, scratch):
+    lines = R.feed(spark, [R.line(str(i), "1") for i in range(40)]).repartition(8)
+    write_feed_csv(lines.withColumn("dt", path_date("source_file")), scratch)
+    files = [name for name in os.listdir(os.path.join(scratch, "dt=2026-06-01")) if name.endswith(".csv")]
+    assert len(files) == 1
