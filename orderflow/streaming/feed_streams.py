@@ -220,13 +220,16 @@ class FactUpdater:
         # The dates a micro-batch touches are few (bounded by the calendar); collect them
         # before the write, which rewrites those dates only.
         dates = [r["order_date"] for r in touched.distinct().collect()]
+        few = True
         if previous is not None:
+            few = fits_broadcast(known)
             items = known.select("order_item_id")
+            items = F.broadcast(items) if few else items
             before = rows_on_dates(previous, "order_date", dates)
             old = before.join(items, "order_item_id", "left_semi").select(*ORDER_LINE_COLUMNS)
             best = dedupe_latest(old.unionByName(best))
         merged = enrich(
-            best, self.customers, self.products, self.run_id, small_dimensions=self.small
+            best, self.customers, self.products, self.run_id, small_dimensions=self.small, by_date=few
         )
         if previous is not None:
             kept = before.join(items, "order_item_id", "left_anti")
@@ -237,6 +240,8 @@ class FactUpdater:
             batch_id + 1,
             partition_by=["order_date"],
             replaced=None if previous is None else dates,
+            # rows of items that are not delivered again are written from where they lie
+            grouped=few,
         )
         return dates
 

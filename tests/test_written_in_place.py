@@ -48,3 +48,10 @@ def test_loads(spark, scratch, in_place):
     assert in_place == [True, True]
     assert sorted((r.order_item_id, r.order_id) for r in warehouse.fact().collect()) == [(1, 2), (2, 1)]
 
+
+def test_streamed_fact(spark, scratch, in_place):
+    update = feed_streams.FactUpdater(R.customers(spark), R.products(spark), scratch)
+    for batch, item in enumerate("12"):
+        update(R.feed(spark, [R.line(item, "1"), R.line("3", item)]), batch)
+    assert in_place == [True, True]
+    assert snapshots.read_current(spark, scratch).count() == 3
