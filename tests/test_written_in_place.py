@@ -55,3 +55,10 @@ def test_streamed_fact(spark, scratch, in_place):
         update(R.feed(spark, [R.line(item, "1"), R.line("3", item)]), batch)
     assert in_place == [True, True]
     assert snapshots.read_current(spark, scratch).count() == 3
+
+def test_withdrawn_day(spark, scratch, in_place):
+    warehouse, feed = _loaded(spark, scratch)
+    maintenance.withdraw_day(warehouse, DAYS[1], feed, R.customers(spark), R.products(spark), "back")
+    assert in_place[2:] == [True]
+    assert sorted((r.order_item_id, r.order_id) for r in warehouse.fact().collect()) == [(1, 1), (2, 1)]
+
