@@ -20,8 +20,11 @@ from orderflow.plans.oracle import FACT_CTES, TYPED_FEED_CTE, clean_cte
 from orderflow.sources.tables import read_customer_snapshots, read_shop_customers
 
 
-def fact_with_past_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact-decimal fact with each customer's tier and country of the order date."""
+def fact_with_past_customers(spark: SparkSession, data_dir: str, by_date: bool = False) -> DataFrame:
+    """The exact-decimal fact with each customer's tier and country of the order date.
+
+    With ``by_date`` the rows of a date lie together, ready for a table partitioned by it.
+    """
     snapshots = read_customer_snapshots(spark, data_dir)
     dates = customer_history.snapshot_dates(snapshots)
     lines = dedupe_latest(clean_lines(inputs.typed_fact_lines(spark, data_dir)))
@@ -31,10 +34,18 @@ def fact_with_past_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     known = customer_history.one_row_each(snapshots).withColumnRenamed("country", "customer_country")
     small = fits_broadcast(known)
     hot = None if small else sampled_hot_keys(inputs.typed_feed(spark, data_dir), "customer_id")
+    products = inputs.product_dimension(spark, data_dir)
+    small_products = fits_broadcast(products)
+    if by_date and small and small_products:
+        # the fewer columns, the cheaper; broadcasts leave the lines where they are
+        dated = dated.hint("rebalance", "order_date")
     joined = left_join_dimension(
         dated, known, ["customer_id", "snapshot_date"], hot_keys=hot, small=small
     )
-    return add_products(joined, inputs.product_dimension(spark, data_dir))
+    if by_date and not small and small_products:
+        joined = joined.hint("rebalance", "order_date")
+    fact = add_products(joined, products, small_products=small_products)
+    return fact.hint("rebalance", "order_date") if by_date and not small_products else fact
 
 
 def point_in_time_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,12 @@ def test_withdrawn_day(spark, scratch, in_place):
     assert in_place[2:] == [True]
     assert sorted((r.order_item_id, r.order_id) for r in warehouse.fact().collect()) == [(1, 1), (2, 1)]
 
+
+def test_late_customers(spark, scratch, in_place):
+    warehouse = ParquetWarehouse(spark, f"{scratch}/warehouse")
+    fact = build_fact(R.typed(spark, [R.line("1", "1", customer="7")]), R.customers(spark), R.products(spark))
+    warehouse.upsert_fact(fact, F.current_timestamp())
+    maintenance.fill_late_customers(warehouse, R.customers(spark, [(7, "gold", "US")]), "fill")
+    assert in_place[1:] == [True]
+    assert [r.customer_tier for r in warehouse.fact().collect()] == ["gold"]
+
