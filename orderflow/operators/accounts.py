@@ -26,14 +26,19 @@ def account_merges(customers: DataFrame) -> DataFrame:
     )
 
 
-def move_lines(fact: DataFrame, merges: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact rows of merged accounts with the id, tier and country of the account that stays."""
+def move_lines(
+    fact: DataFrame, merges: DataFrame, customers: DataFrame, small: bool | None = None
+) -> DataFrame:
+    """Fact rows of merged accounts with the id, tier and country of the account that stays.
+
+    ``small`` passes an earlier size check of ``merges``.
+    """
     stays = customers.select(
         F.col("customer_id").cast("bigint").alias("keep_customer_id"),
         F.col("customer_tier").alias("_tier"),
         F.col("country").alias("_country"),
     )
-    joined = left_join_dimension(fact, merges.join(stays, "keep_customer_id"), "customer_id")
+    joined = left_join_dimension(fact, merges.join(stays, "keep_customer_id"), "customer_id", small=small)
     moved = F.col("keep_customer_id").isNotNull()
     new = {"customer_id": "keep_customer_id", "customer_tier": "_tier", "customer_country": "_country"}
     return joined.select(

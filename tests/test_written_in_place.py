@@ -71,3 +71,11 @@ def test_late_customers(spark, scratch, in_place):
     assert in_place[1:] == [True]
     assert [r.customer_tier for r in warehouse.fact().collect()] == ["gold"]
 
+
+def test_merged_accounts(spark, scratch, in_place):
+    warehouse, _ = _loaded(spark, scratch)
+    merges = spark.createDataFrame([(2, 1)], "customer_id bigint, keep_customer_id bigint")
+    maintenance.move_merged_lines(warehouse, merges, R.customers(spark), "merge")
+    assert in_place[2:] == [True]
+    assert {r.customer_id for r in warehouse.fact().collect()} == {1}
+
