@@ -8,8 +8,10 @@ the text are those of its chunks in a row.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 
 class ChunkCodes:
@@ -27,26 +29,25 @@ class ChunkCodes:
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of each text, given as its chunks."""
-        known = self._known
-        new = list(set().union(*texts).difference(known))
-        added = {
-            chunk: np.array(ids, dtype="<u4").tobytes()
-            for chunk, ids in zip(new, self._encode(new) if new else [])
-        }
-        if len(known) + len(added) <= self._most:
-            known.update(added)
-            find = known.__getitem__
-        else:
-            find = ChainedCodes(added, known).__getitem__
-        return [b"".join(map(find, chunks)) for chunks in texts]
-
-
-class ChainedCodes(dict):
-    """Codes of one call, which fall back to the remembered ones."""
-
-    def __init__(self, added: dict[str, bytes], known: dict[str, bytes]) -> None:
-        super().__init__(added)
-        self._fallback = known
-
-    def __missing__(self, chunk: str) -> bytes:
-        return self._fallback[chunk]
+        parts = pa.array(chain.from_iterable(texts), pa.large_string()).dictionary_encode()
+        chunks = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        codes = list(map(self._known.get, chunks))
+        new = [at for at, code in enumerate(codes) if code is None]
+        if new:
+            for at, ids in zip(new, self._encode([chunks[at] for at in new])):
+                codes[at] = np.asarray(ids, dtype="<u4").tobytes()
+            if len(self._known) + len(new) <= self._most:
+                self._known.update((chunks[at], codes[at]) for at in new)
+
+        # each chunk's ids are copied to wherever it occurs
+        table = np.frombuffer(b"".join(codes), dtype="<u4")
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        begins = np.cumsum(sizes) - sizes
+        at = parts.indices.to_numpy()
+        taken = sizes[at]
+        ends = np.cumsum(taken)
+        places = np.repeat(begins[at] - ends + taken, taken) + np.arange(taken.sum())
+        data = table[places].tobytes()
+        last = np.cumsum([0, *map(len, texts)])
+        cuts = (np.concatenate([[0], ends])[last] * 4).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]

@@ -144,6 +144,10 @@ class WaveletMatrix:
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
 _START = "\0"
+#: How a byte-level vocabulary writes the byte of a space.
+_SPACE_BYTE = "\u0120"
+#: Words that are encoded together.
+_LINE = 1000
 
 
 def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
@@ -153,10 +157,31 @@ def byte_level_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]
 
     tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        texts = [c[1:] if c.startswith(_START) else " " + c for c in chunks]
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    vocabulary = tokenizer.get_vocab()
+    starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+    starts_word[[at for token, at in vocabulary.items() if token.startswith(_SPACE_BYTE)]] = True
+
+    def encode_lines(lines: list[str]) -> list[np.ndarray]:
+        coded = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4") for e in coded]
+
+    def encode(chunks: list[str]) -> list[np.ndarray]:
+        """Words are encoded many to a line, which is then cut where a token brings a space."""
+        found: list[np.ndarray | None] = [None] * len(chunks)
+        words = [at for at, c in enumerate(chunks) if " " not in c and not c.startswith(_START)]
+        groups = [words[at : at + _LINE] for at in range(0, len(words), _LINE)]
+        lines = ["".join([" " + chunks[at] for at in group]) for group in groups]
+        for group, line, ids in zip(groups, lines, encode_lines(lines)):
+            begins = np.flatnonzero(starts_word[ids])
+            if len(begins) == len(group) and not any(token in line for token in special):
+                ends = [*begins[1:].tolist(), len(ids)]
+                for at, begin, end in zip(group, begins.tolist(), ends):
+                    found[at] = ids[begin:end]
+        alone = [at for at, ids in enumerate(found) if ids is None]
+        texts = [c[1:] if c.startswith(_START) else " " + c for c in (chunks[at] for at in alone)]
+        for at, ids in zip(alone, encode_lines(texts)):
+            found[at] = ids
+        return found
 
     def chunks(text: str) -> list[str]:
         """Words without the space before them; what begins with ``_START`` has none."""
@@ -204,7 +229,7 @@ def write_token_shards(
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "text"], na_position="first", ignore_index=True)
         encode = _encoder(shared.value)
-        coded = [code + end for block in text_blocks(rows["text"]) for code in encode(block)]
+        coded = [code + end for block in text_blocks(rows["text"], 4_000_000) for code in encode(block)]
         matrix = WaveletMatrix.build(np.frombuffer(b"".join(coded), dtype="<u4"))
         ids = [None if pd.isna(i) else int(i) for i in rows["doc_id"]]
         return pd.DataFrame(

@@ -106,6 +106,34 @@ def _unpacked(sequences, width):
     return {doc: b"".join(own[start] for start in sorted(own)) for doc, own in pieces.items()}
 
 
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    """The library is slow on many short inputs."""
+    library, inputs = tokenizers.Tokenizer, []
+
+    class Counting:
+        def __init__(self, json):
+            self.own = library.from_str(json)
+
+        from_str = classmethod(lambda cls, json: cls(json))
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+        def encode_batch_fast(self, texts, **options):
+            inputs.extend(texts)
+            return self.own.encode_batch_fast(texts, **options)
+
+    json = _file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    # made up for this test: distinct words, and white space of all kinds between some
+    texts = [" ".join(f"w{i}o{j}é," for j in range(500)) for i in range(10)]
+    texts += ["a\n b", " a  b ", "a\t\n  b\n", "\0a b", "x<|endoftext|> y", "", " ", "don't \x1c b"]
+    got = wavelet_tokens.byte_level_encoder(json)(texts)
+    expected = library.from_str(json).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [e.ids for e in expected]
+    assert len(inputs) < 50
+
+
 def test_sequences_hold_every_text(spark):
     texts = [prose(i, 1 + i * 7 % 900) for i in range(150)] + ["", None, "é" * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
